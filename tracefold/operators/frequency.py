@@ -12,7 +12,7 @@ Decoded rows come in three kinds:
 * ``TEXT`` (1): the raw token text in ``key`` (versions, raw addresses, day).
 * ``ADDRESS`` (2): the decoded IPv4 value in ``num``.
 
-``partition_key`` is NULL for numeric rows, so one window partition holds one
+``pkey`` (the window partition key) is NULL for numeric rows, so one window partition holds one
 (trace, field) distribution, whose size is bounded by the field's value
 domain. Text and address rows get a partition of their own, so a trace with
 millions of addresses is spread over all tasks instead of one.
@@ -124,3 +124,20 @@ def value_frequencies(
     """Windowed frequency table of the given fields (see module docstring)."""
     raw = raw_token_counts(packets, fields, by, keep_null_cells=keep_null_cells)
     return with_distribution_windows(decoded_counts(raw, by), by)
+
+
+def numeric_token(field: Column, token: Column) -> Column:
+    """Decoded numeric value of a token: hexadecimal for flag words, else decimal."""
+    return F.when(field.isin(*HEX_FIELDS), hex_word(token).cast("double")).otherwise(decimal_value(token))
+
+
+def decoded_token_counts(
+    packets: DataFrame,
+    fields: Sequence[str],
+    by: Sequence[str] = ("trace_id",),
+    extra: Sequence[tuple[str, Column]] = (),
+) -> DataFrame:
+    """(by..., field, token, cnt, num): raw token counts with each distinct token decoded once."""
+    tokens = explode_fields(packets, fields, by, extra=extra)
+    raw = tokens.groupBy(*by, "field", "token").agg(F.count(F.lit(1)).alias("cnt"))
+    return raw.withColumn("num", numeric_token(F.col("field"), F.col("token")))

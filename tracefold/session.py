@@ -15,11 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "tracefold") -> SparkSession:
+def local_session(cores: int = 8, app: str = "tracefold", memory: str = "8g") -> SparkSession:
     """A local session with settings suited to small runs and tests."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.schema import LEDGER_SCHEMA, PACKET_SCHEMA
+from tracefold.schema import PACKET_SCHEMA
 
 TABLES = (
     "packets", "capture_lines", "capture_files", "run_ledger", "anomaly_labels", "protocol_codes",
@@ -38,11 +38,6 @@ def packets(spark: SparkSession, folder: str) -> DataFrame:
     return read_packets(spark, table_path(folder, "packets"))
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    return df.select(*LEDGER_SCHEMA.fieldNames())
-
-
 def scan_day_range(packets_df: DataFrame, first_day: str = "20190311", last_day: str = "20190317") -> DataFrame:
     """Stored packets of an inclusive day range (string comparison).
 
