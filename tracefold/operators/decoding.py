@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import decimal_value, hex_word, ipv4_value
 from tracefold.functions.tokens import explode_fields, split_cell
 from tracefold.schema import ADDRESS_FIELDS, ANALYZED_FIELDS, FLAG_FIELDS
@@ -77,3 +78,45 @@ def field_quality(packets: DataFrame) -> DataFrame:
         total(cnt * F.col("n_tokens")).alias("tokens"),
         total(cnt * F.col("n_bad")).alias("bad_tokens"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+EXPLODE_TOKENS_SQL = "\nUNION ALL\n".join(
+    f"SELECT trace_id, '{f}' AS field, CAST(unnest(range(1, len(string_split({f}, ',')) + 1)) AS INTEGER) AS position, "
+    f"unnest(string_split({f}, ',')) AS token FROM packets WHERE {f} IS NOT NULL"
+    for f in ANALYZED_FIELDS
+)
+
+DECODE_TCP_FLAGS_SQL = f"""
+WITH t AS ({R.tokens('packets', 'tcp_flags')})
+SELECT token, {R.hexw('token')} AS flags, count(*) AS occurrences, count(DISTINCT trace_id) AS traces
+FROM t WHERE token != '' GROUP BY token
+"""
+
+ENCODE_IPV4_SQL = f"""
+WITH t AS ({R.tokens_of('packets', ADDRESS_FIELDS)})
+SELECT field, token, {R.ipv4('token')} AS address, count(*) AS occurrences
+FROM t WHERE token != '' GROUP BY field, token
+"""
+
+_VALID = (f"(CASE WHEN field = 'tcp_flags' THEN {R.hexw('token')} IS NOT NULL "
+          f"WHEN field = 'ip_version' THEN token IN ('4', '6') "
+          f"WHEN field IN ('ip_src', 'ip_dst') THEN {R.ipv4('token')} IS NOT NULL "
+          f"WHEN field IN ({', '.join(repr(f) for f in FLAG_FIELDS)}) THEN token IN ('0', '1') "
+          f"ELSE {R.dec('token')} IS NOT NULL END)")
+
+FIELD_QUALITY_SQL = f"""
+WITH c AS ({' UNION ALL '.join(f"SELECT trace_id, '{f}' AS field, {f} AS cell FROM packets" for f in ANALYZED_FIELDS)}),
+cs AS (SELECT trace_id, field, count(cell) AS cells, count(*) - count(cell) AS null_cells,
+         count(CASE WHEN cell = '' THEN 1 END) AS empty_cells,
+         count(CASE WHEN contains(cell, ',') THEN 1 END) AS multi_cells
+       FROM c GROUP BY trace_id, field),
+t AS (SELECT trace_id, field, unnest(string_split(cell, ',')) AS token FROM c),
+ts AS (SELECT trace_id, field, count(*) AS tokens,
+         count(CASE WHEN token != '' AND NOT {_VALID} THEN 1 END) AS bad_tokens
+       FROM t GROUP BY trace_id, field)
+SELECT cs.trace_id, cs.field, cells, null_cells, empty_cells, multi_cells,
+  CAST(coalesce(tokens, 0) AS BIGINT) AS tokens, CAST(coalesce(bad_tokens, 0) AS BIGINT) AS bad_tokens
+FROM cs LEFT JOIN ts USING (trace_id, field)
+"""

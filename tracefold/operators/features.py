@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.operators import stats as S
 from tracefold.operators.frequency import (
     DAY_FIELD,
@@ -204,3 +205,96 @@ def most_used_addresses(packets: DataFrame) -> DataFrame:
     for f in ADDRESS_FIELDS:
         cols += _address_mode_cols(f, "address_{f}", "share_{f}")
     return _long_form(wide.selectExpr("trace_id", *cols), ADDRESS_FIELDS, ["address", "share"], ["address", "share"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain per-token aggregates stating what the per-trace queries return.
+
+_PKTS = f"SELECT trace_id, count(CASE WHEN {R.dec('frame_len')} IS NOT NULL THEN 1 END) AS n FROM packets GROUP BY trace_id"
+
+TRACE_VOLUME_SQL = f"""
+WITH t AS ({R.tokens('packets', 'frame_len')}),
+v AS (SELECT trace_id, sum({R.dec('token')}) AS vol FROM t GROUP BY trace_id),
+p AS ({_PKTS})
+SELECT p.trace_id, v.vol, CAST(p.n AS BIGINT) AS num_pkts FROM p LEFT JOIN v USING (trace_id)
+"""
+
+PROTOCOL_MIX_SQL = f"""
+WITH t AS ({R.tokens('packets', 'ip_proto')}),
+d AS (SELECT trace_id, {R.dec('token')} AS v FROM t),
+c AS (SELECT trace_id,
+        count(CASE WHEN v = 1 THEN 1 END) AS icmp, count(CASE WHEN v = 6 THEN 1 END) AS tcp,
+        count(CASE WHEN v = 17 THEN 1 END) AS udp, count(CASE WHEN v = 47 THEN 1 END) AS gre
+      FROM d GROUP BY trace_id),
+p AS ({_PKTS})
+SELECT p.trace_id,
+  CAST(coalesce(icmp, 0) AS BIGINT) AS num_icmp_pkts, CASE WHEN n > 0 THEN coalesce(icmp, 0) / n END AS frac_icmp_pkts,
+  CAST(coalesce(tcp, 0) AS BIGINT) AS num_tcp_pkts, CASE WHEN n > 0 THEN coalesce(tcp, 0) / n END AS frac_tcp_pkts,
+  CAST(coalesce(udp, 0) AS BIGINT) AS num_udp_pkts, CASE WHEN n > 0 THEN coalesce(udp, 0) / n END AS frac_udp_pkts,
+  CAST(coalesce(gre, 0) AS BIGINT) AS num_gre_pkts, CASE WHEN n > 0 THEN coalesce(gre, 0) / n END AS frac_gre_pkts
+FROM p LEFT JOIN c USING (trace_id)
+"""
+
+IP_VERSION_SHARES_SQL = f"""
+WITH t AS ({R.tokens('packets', 'ip_version')}),
+tr AS (SELECT DISTINCT trace_id FROM packets),
+c AS (SELECT trace_id, count(*) AS n, count(CASE WHEN token = '4' THEN 1 END) AS v4,
+        count(CASE WHEN token = '6' THEN 1 END) AS v6 FROM t GROUP BY trace_id)
+SELECT tr.trace_id, CASE WHEN n > 0 THEN v4 / n END AS frac_ipv4, CASE WHEN n > 0 THEN v6 / n END AS frac_ipv6
+FROM tr LEFT JOIN c USING (trace_id)
+"""
+
+_FLAGS = ("ack", "cwr", "fin", "ecn", "ns", "push", "syn", "urg")
+
+TCP_FLAG_SHARES_SQL = f"""
+WITH f AS ({R.tokens_of('packets', [f'tcp_flags_{x}' for x in _FLAGS])}),
+s AS (SELECT trace_id, {', '.join(f"count(CASE WHEN field = 'tcp_flags_{x}' AND {R.dec('token')} = 1 THEN 1 END) AS {x}" for x in _FLAGS)}
+      FROM f GROUP BY trace_id),
+p AS ({R.tokens('packets', 'ip_proto')}),
+d AS (SELECT trace_id, count(CASE WHEN {R.dec('token')} = 6 THEN 1 END) AS tcp FROM p GROUP BY trace_id),
+tr AS (SELECT DISTINCT trace_id FROM packets)
+SELECT tr.trace_id, {', '.join(f"CASE WHEN tcp > 0 THEN coalesce({x}, 0) / tcp END AS frac_tcp_flags_{x}" for x in _FLAGS)}
+FROM tr LEFT JOIN s USING (trace_id) LEFT JOIN d USING (trace_id)
+"""
+
+_DIST_NUM = ("ip_proto", "tcp_dstport", "tcp_srcport", "udp_dstport", "udp_srcport")
+
+DISTINCT_COUNTS_SQL = f"""
+WITH t AS ({R.tokens_of('packets', [*_DIST_NUM, 'ip_src', 'ip_dst', 'tcp_flags'])}),
+tr AS (SELECT DISTINCT trace_id FROM packets),
+c AS (SELECT trace_id,
+  {', '.join(f"count(DISTINCT CASE WHEN field = '{f}' THEN {R.dec('token')} END) AS num_{f}" for f in _DIST_NUM)},
+  count(DISTINCT CASE WHEN field = 'ip_src' THEN token END) AS num_ip_src,
+  count(DISTINCT CASE WHEN field = 'ip_dst' THEN token END) AS num_ip_dst,
+  count(DISTINCT CASE WHEN field = 'tcp_flags' THEN {R.hexw('token')} END) AS num_tcp_flags
+  FROM t GROUP BY trace_id)
+SELECT tr.trace_id, {', '.join(f"CAST(coalesce(num_{f}, 0) AS BIGINT) AS num_{f}" for f in [*_DIST_NUM, 'ip_src', 'ip_dst', 'tcp_flags'])}
+FROM tr LEFT JOIN c USING (trace_id)
+"""
+
+_PORTS = ("tcp_dstport", "tcp_srcport", "udp_dstport", "udp_srcport")
+
+MOST_USED_PORTS_SQL = f"""
+WITH t AS ({R.tokens_of('packets', _PORTS)}),
+d AS (SELECT trace_id, field, {R.dec('token')} AS v FROM t),
+n AS (SELECT trace_id, field, count(v) AS n FROM d GROUP BY ALL),
+c AS (SELECT trace_id, field, v, count(*) AS c FROM d WHERE v IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY trace_id, field ORDER BY c DESC, v DESC) AS rk FROM c),
+g AS (SELECT trace_id, field FROM (SELECT DISTINCT trace_id FROM packets) CROSS JOIN {R.values_list('field', _PORTS)})
+SELECT g.trace_id, g.field, CAST(r.v AS INTEGER) AS port, r.c / n.n AS share
+FROM g LEFT JOIN r ON g.trace_id = r.trace_id AND g.field = r.field AND r.rk = 1
+LEFT JOIN n ON g.trace_id = n.trace_id AND g.field = n.field
+"""
+
+MOST_USED_ADDRESSES_SQL = f"""
+WITH t AS ({R.tokens_of('packets', ['ip_src', 'ip_dst'])}),
+d AS (SELECT trace_id, field, token, {R.ipv4('token')} AS a FROM t),
+n AS (SELECT trace_id, field, count(CASE WHEN field = 'ip_src' OR token != '' THEN 1 END) AS n
+      FROM d GROUP BY trace_id, field),
+c AS (SELECT trace_id, field, a, count(*) AS c FROM d WHERE a IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY trace_id, field ORDER BY c DESC, a DESC) AS rk FROM c),
+g AS (SELECT trace_id, field FROM (SELECT DISTINCT trace_id FROM packets) CROSS JOIN {R.values_list('field', ['ip_src', 'ip_dst'])})
+SELECT g.trace_id, g.field, r.a AS address, CASE WHEN r.a IS NOT NULL THEN r.c / n.n END AS share
+FROM g LEFT JOIN r ON g.trace_id = r.trace_id AND g.field = r.field AND r.rk = 1
+LEFT JOIN n ON g.trace_id = n.trace_id AND g.field = n.field
+"""

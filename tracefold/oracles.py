@@ -1,9 +1,30 @@
 """SQL statements of what queries return, for checking them with another engine.
 
 Each statement reads the project's tables by name and states a query's result
-with plain aggregates, independent of the Spark plan that computes it.
+with plain per-token aggregates, independent of the Spark plan that computes
+it. The statements live beside the code of their queries; this module only
+collects them by query name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from tracefold.operators import decoding, features, profile
+
+ORACLE_SQL: dict[str, str] = {
+    "trace_volume": features.TRACE_VOLUME_SQL,
+    "protocol_mix": features.PROTOCOL_MIX_SQL,
+    "ip_version_shares": features.IP_VERSION_SHARES_SQL,
+    "tcp_flag_shares": features.TCP_FLAG_SHARES_SQL,
+    "distinct_counts": features.DISTINCT_COUNTS_SQL,
+    "most_used_ports": features.MOST_USED_PORTS_SQL,
+    "most_used_addresses": features.MOST_USED_ADDRESSES_SQL,
+    "token_value_counts": profile.TOKEN_VALUE_COUNTS_SQL,
+    "field_moments": profile.FIELD_MOMENTS_SQL,
+    "field_percentiles": profile.FIELD_PERCENTILES_SQL,
+    "field_entropy": profile.FIELD_ENTROPY_SQL,
+    "field_profile": profile.FIELD_PROFILE_SQL,
+    "explode_tokens": decoding.EXPLODE_TOKENS_SQL,
+    "decode_tcp_flags": decoding.DECODE_TCP_FLAGS_SQL,
+    "encode_ipv4": decoding.ENCODE_IPV4_SQL,
+    "field_quality": decoding.FIELD_QUALITY_SQL,
+}
