@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import decimal_value, epoch_decimal, trim_ws
 from tracefold.functions.tokens import split_cell
 
@@ -114,3 +115,47 @@ def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
     return out.select("anomaly_id", "trace_id",
                       F.coalesce(F.col("frames"), F.lit(0)).cast("long").alias("frames"),
                       F.coalesce(F.col("bytes"), F.lit(0.0)).alias("bytes"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_COLS = ", ".join(LABEL_COLUMNS)
+
+DEDUPE_ANOMALY_LABELS_SQL = f"""
+SELECT min(anomaly_id) AS anomaly_id, {_COLS}, count(*) AS copies, t_end >= t_start AS valid
+FROM anomaly_labels GROUP BY {_COLS}
+"""
+
+ANOMALY_LABEL_SUMMARY_SQL = f"""
+WITH u AS ({DEDUPE_ANOMALY_LABELS_SQL})
+SELECT trace_id,
+  count(CASE WHEN label = 'anomalous' THEN 1 END) AS anomalous,
+  count(CASE WHEN label = 'suspicious' THEN 1 END) AS suspicious,
+  count(CASE WHEN label = 'notice' THEN 1 END) AS notice,
+  count(CASE WHEN label IS NULL OR label NOT IN ('anomalous', 'suspicious', 'notice') THEN 1 END) AS other,
+  trace_id IN (SELECT trace_id FROM packets) AS stored,
+  min(t_start) AS first_start, count(DISTINCT taxonomy) AS taxonomies
+FROM u GROUP BY trace_id
+"""
+
+_LIST = "list_transform(coalesce(string_split({c}, ','), []), lambda x: {f})"
+
+ANOMALY_PACKET_MATCH_SQL = f"""
+WITH p AS (SELECT trace_id, {R.epoch_us('timestamp')} AS us,
+             {_LIST.format(c='ip_src', f=R.trim_ws('x'))} AS srcs,
+             {_LIST.format(c='ip_dst', f=R.trim_ws('x'))} AS dsts,
+             list_concat({_LIST.format(c='tcp_srcport', f=R.dec('x'))}, {_LIST.format(c='udp_srcport', f=R.dec('x'))}) AS sports,
+             list_concat({_LIST.format(c='tcp_dstport', f=R.dec('x'))}, {_LIST.format(c='udp_dstport', f=R.dec('x'))}) AS dports,
+             coalesce(list_sum(list_transform(string_split(frame_len, ','), lambda x: coalesce({R.dec('x')}, 0.0))), 0.0) AS b
+           FROM packets),
+a AS (SELECT * FROM anomaly_labels WHERE trace_id IN (SELECT trace_id FROM packets)),
+m AS (SELECT a.anomaly_id, a.trace_id, count(p.us) AS frames, sum(p.b) AS bytes
+      FROM a LEFT JOIN p ON p.trace_id = a.trace_id AND a.t_end >= a.t_start AND p.us IS NOT NULL
+        AND p.us >= epoch_us(a.t_start) AND p.us <= epoch_us(a.t_end)
+        AND (a.src_ip IS NULL OR list_contains(p.srcs, a.src_ip))
+        AND (a.dst_ip IS NULL OR list_contains(p.dsts, a.dst_ip))
+        AND (a.src_port IS NULL OR list_contains(p.sports, CAST(a.src_port AS DOUBLE)))
+        AND (a.dst_port IS NULL OR list_contains(p.dports, CAST(a.dst_port AS DOUBLE)))
+      GROUP BY a.anomaly_id, a.trace_id)
+SELECT anomaly_id, trace_id, frames, coalesce(bytes, 0.0) AS bytes FROM m
+"""

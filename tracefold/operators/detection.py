@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import decimal_value, hex_word, is_syn, is_syn_ack, trim_ws
+from tracefold.operators import features
 from tracefold.operators.features import per_field
 
 
@@ -89,3 +91,37 @@ def feature_outliers(packets: DataFrame, threshold: float = 3.0) -> DataFrame:
     z = long.join(stats, "metric").where(F.col("sd") > 0).select(
         "trace_id", "metric", "value", ((F.col("value") - F.col("mean")) / F.col("sd")).alias("z"))
     return z.where(F.abs(F.col("z")) > threshold)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TCP_ROWS = f"""r AS (SELECT trace_id, {R.trim_ws('ip_src')} AS s, {R.trim_ws('ip_dst')} AS d,
+  {R.dec('tcp_dstport')} AS port, {R.hexw('tcp_flags')} AS w FROM packets WHERE ip_proto = '6')"""
+
+PORT_SCAN_SOURCES_SQL = f"""
+WITH {_TCP_ROWS}
+SELECT trace_id, s AS src, count(DISTINCT port) AS ports, count(*) AS syns, count(DISTINCT d) AS targets
+FROM r WHERE (w & 2) != 0 AND (w & 16) = 0 AND s IS NOT NULL
+GROUP BY trace_id, s HAVING count(DISTINCT port) > 50
+"""
+
+SYN_FLOOD_TARGETS_SQL = f"""
+WITH {_TCP_ROWS},
+syn AS (SELECT trace_id, d AS a, count(*) AS syns, count(DISTINCT s) AS sources FROM r
+        WHERE (w & 2) != 0 AND (w & 16) = 0 AND d IS NOT NULL GROUP BY ALL),
+ans AS (SELECT trace_id, s AS a, count(*) AS answers FROM r WHERE (w & 2) != 0 AND (w & 16) != 0 GROUP BY ALL)
+SELECT syn.trace_id, syn.a AS dst, syns, sources, coalesce(answers, 0) AS answers
+FROM syn LEFT JOIN ans ON syn.trace_id = ans.trace_id AND syn.a = ans.a
+WHERE syns >= 100 AND 10 * coalesce(answers, 0) < syns
+"""
+
+FEATURE_OUTLIERS_SQL = f"""
+WITH v AS ({features.TRACE_VOLUME_SQL}), p AS ({features.PROTOCOL_MIX_SQL}), f AS ({features.TCP_FLAG_SHARES_SQL}),
+m AS (SELECT trace_id, vol, CAST(num_pkts AS DOUBLE) AS num_pkts, frac_tcp_pkts, frac_udp_pkts, frac_icmp_pkts,
+        frac_tcp_flags_syn FROM v JOIN p USING (trace_id) JOIN f USING (trace_id)),
+l AS ({" UNION ALL ".join(f"SELECT trace_id, '{x}' AS metric, {x} AS value FROM m" for x in OUTLIER_METRICS)}),
+k AS (SELECT * FROM l WHERE value IS NOT NULL),
+st AS (SELECT metric, avg(value) AS mean, stddev_pop(value) AS sd FROM k GROUP BY metric)
+SELECT trace_id, metric, value, (value - mean) / sd AS z FROM k JOIN st USING (metric)
+WHERE sd > 0 AND abs((value - mean) / sd) > 3
+"""

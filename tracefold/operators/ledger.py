@@ -60,3 +60,38 @@ def pending_feature_traces(packets: DataFrame, ledger: DataFrame) -> DataFrame:
     order = Window.orderBy(F.col("trace_id").asc())
     return out.select("trace_id", "trace_day", "rows", "last_failure",
                       F.row_number().over(order).cast("int").alias("position"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LATEST = """SELECT *, row_number() OVER (PARTITION BY trace_id, stage
+    ORDER BY logged_at DESC, (status = 'ok') DESC, status DESC, detail DESC NULLS LAST) AS rk FROM run_ledger"""
+
+LEDGER_LATEST_STATUS_SQL = f"""
+WITH r AS ({_LATEST}),
+c AS (SELECT trace_id, stage, count(*) AS attempts, count(CASE WHEN status = 'failed' THEN 1 END) AS failures
+      FROM run_ledger GROUP BY trace_id, stage)
+SELECT r.trace_id, r.stage, r.status, c.attempts, c.failures, r.logged_at AS last_logged_at, r.detail
+FROM r JOIN c USING (trace_id, stage) WHERE rk = 1
+"""
+
+FAILURE_CAUSES_SQL = f"""
+WITH cur AS (SELECT trace_id, stage, status AS current FROM ({_LATEST}) WHERE rk = 1),
+f AS (SELECT *, CASE WHEN coalesce(regexp_extract(detail, '^[A-Za-z0-9._]*', 0), '') = '' THEN 'unknown'
+                     ELSE regexp_extract(detail, '^[A-Za-z0-9._]*', 0) END AS error_class
+      FROM run_ledger WHERE status = 'failed')
+SELECT stage, error_class, count(*) AS failures, count(DISTINCT trace_id) AS traces,
+  min(logged_at) AS first_at, max(logged_at) AS last_at,
+  count(DISTINCT CASE WHEN current = 'failed' THEN trace_id END) AS still_failing
+FROM f LEFT JOIN cur USING (trace_id, stage) GROUP BY stage, error_class
+"""
+
+PENDING_FEATURE_TRACES_SQL = """
+WITH s AS (SELECT trace_id, min(trace_day) AS trace_day, count(*) AS rows FROM packets GROUP BY trace_id),
+u AS (SELECT * FROM s WHERE trace_id NOT IN
+        (SELECT trace_id FROM run_ledger WHERE stage = 'features' AND status = 'ok')),
+lf AS (SELECT trace_id, max(logged_at) AS last_failure FROM run_ledger
+       WHERE stage = 'features' AND status = 'failed' GROUP BY trace_id)
+SELECT u.trace_id, trace_day, rows, last_failure, CAST(row_number() OVER (ORDER BY u.trace_id) AS INTEGER) AS position
+FROM u LEFT JOIN lf USING (trace_id)
+"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import (
     capture_start,
     decimal_value,
@@ -300,3 +301,134 @@ def interval_feature_matrix(packets: DataFrame) -> DataFrame:
         F.max(F.when(f == "ip_dst", ent)).alias("dst_entropy"),
         F.max(F.when(f == "tcp_dstport", ent)).alias("dport_entropy"),
     ).where(F.col("frames") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LOADED_TRACES_SQL = "SELECT trace_id, min(trace_day) AS trace_day, count(*) AS rows FROM packets GROUP BY trace_id"
+
+SCAN_DAY_RANGE_SQL = ("SELECT trace_id, trace_day, " + ", ".join(EXPORT_FIELDS)
+                      + " FROM packets WHERE trace_day >= '20190311' AND trace_day <= '20190317'")
+
+DAILY_TRAFFIC_SUMMARY_SQL = f"""
+WITH r AS (SELECT trace_day, count(DISTINCT trace_id) AS traces, count(*) AS frames,
+             count(CASE WHEN {R.dec('frame_len')} IS NOT NULL THEN 1 END) AS pkts,
+             count(CASE WHEN list_contains(string_split(ip_version, ','), '6') THEN 1 END) AS ipv6_frames
+           FROM packets GROUP BY trace_day),
+b AS (SELECT trace_day, sum({R.dec('token')}) AS bytes FROM ({R.tokens('packets', 'frame_len', 'trace_day')}) GROUP BY trace_day),
+p AS (SELECT trace_day, {R.dec('token')} AS v FROM ({R.tokens('packets', 'ip_proto', 'trace_day')})),
+pc AS (SELECT trace_day, count(CASE WHEN v = 6 THEN 1 END) AS tcp, count(CASE WHEN v = 17 THEN 1 END) AS udp,
+         count(CASE WHEN v = 1 THEN 1 END) AS icmp, count(CASE WHEN v = 47 THEN 1 END) AS gre FROM p GROUP BY trace_day)
+SELECT r.trace_day, traces, frames, pkts, bytes, coalesce(tcp, 0) AS tcp, coalesce(udp, 0) AS udp,
+  coalesce(icmp, 0) AS icmp, coalesce(gre, 0) AS gre, ipv6_frames
+FROM r LEFT JOIN b USING (trace_day) LEFT JOIN pc USING (trace_day)
+"""
+
+TOP_SOURCE_ADDRESSES_SQL = f"""
+WITH t AS ({R.tokens('packets', 'ip_src', 'trace_day')}),
+c AS (SELECT trace_day, {R.trim_ws('token')} AS src, count(*) AS tokens FROM t WHERE token != '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY trace_day ORDER BY tokens DESC, src ASC) AS rank FROM c)
+SELECT trace_day, CAST(rank AS INTEGER) AS rank, src, tokens FROM r WHERE rank <= 10
+"""
+
+TOP_TCP_SERVICES_SQL = f"""
+WITH t AS ({R.tokens('packets', 'tcp_dstport', 'trace_id, trace_day')}),
+d AS (SELECT trace_id, trace_day, {R.dec('token')} AS v FROM t),
+c AS (SELECT v, count(*) AS tokens, count(DISTINCT trace_id) AS traces, count(DISTINCT trace_day) AS days
+      FROM d WHERE v IS NOT NULL GROUP BY v),
+r AS (SELECT *, row_number() OVER (ORDER BY tokens DESC, v ASC) AS rank, tokens / sum(tokens) OVER () AS share FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, CAST(v AS INTEGER) AS port, tokens, share, traces, days FROM r WHERE rank <= 20
+"""
+
+PROTOCOL_NAMES_MIX_SQL = f"""
+WITH t AS ({R.tokens('packets', 'ip_proto', 'trace_day')}),
+c AS (SELECT trace_day, {R.dec('token')} AS v, count(*) AS tokens FROM t GROUP BY ALL HAVING v IS NOT NULL)
+SELECT trace_day, CAST(v AS INTEGER) AS proto_code, coalesce(k.keyword, 'unassigned') AS keyword, tokens,
+  tokens / sum(tokens) OVER (PARTITION BY trace_day) AS share
+FROM c LEFT JOIN protocol_codes k ON k.proto_code = c.v
+"""
+
+_BYTES = f"coalesce(list_sum(list_transform(string_split(frame_len, ','), lambda x: coalesce({R.dec('x')}, 0.0))), 0.0)"
+_WORD = R.hexw("tcp_flags")
+
+PER_MINUTE_TRAFFIC_SQL = f"""
+WITH r AS (SELECT trace_id, {R.minute_of('timestamp')} AS minute, {_BYTES} AS b, {_WORD} AS w FROM packets)
+SELECT trace_id, minute, count(*) AS frames, sum(b) AS bytes,
+  count(CASE WHEN (w & 2) != 0 AND (w & 16) = 0 THEN 1 END) AS syns
+FROM r WHERE minute IS NOT NULL GROUP BY trace_id, minute
+"""
+
+TRACE_TIME_QUALITY_SQL = f"""
+WITH r AS (SELECT trace_id, {R.epoch_us('timestamp')} AS us,
+             CASE WHEN regexp_full_match(substr(trace_id, 1, 12), '[0-9]{{12}}')
+               THEN timezone('UTC', try_strptime(substr(trace_id, 1, 12), '%Y%m%d%H%M')) END AS start
+           FROM packets)
+SELECT trace_id, {R.utc_micros('min(us)')} AS first_ts, {R.utc_micros('max(us)')} AS last_ts,
+  count(CASE WHEN {R.utc_micros('us')} < start THEN 1 END) AS early,
+  count(CASE WHEN {R.utc_micros('us')} >= start + INTERVAL 900 SECOND THEN 1 END) AS late,
+  count(CASE WHEN us IS NULL THEN 1 END) AS bad
+FROM r GROUP BY trace_id
+"""
+
+DUPLICATE_FRAMES_SQL = f"""
+WITH g AS (SELECT trace_id, count(*) AS c FROM packets GROUP BY trace_id, trace_day, {', '.join(EXPORT_FIELDS)})
+SELECT trace_id, sum(c) AS rows, count(*) AS distinct_rows, sum(c) - count(*) AS repeated, max(c) AS largest_group
+FROM g GROUP BY trace_id
+"""
+
+_PREFIX = "CAST(CAST(split_part({t}, '.', 1) AS BIGINT) AS VARCHAR) || '.' || CAST(CAST(split_part({t}, '.', 2) AS BIGINT) AS VARCHAR)"
+
+TRAFFIC_MATRIX_PREFIX16_SQL = f"""
+WITH r AS (SELECT trace_day, {R.trim_ws('ip_src')} AS s, {R.trim_ws('ip_dst')} AS d, {_BYTES} AS b FROM packets
+           WHERE NOT contains(ip_src, ',') AND NOT contains(ip_dst, ',')
+             AND {R.ipv4('ip_src')} IS NOT NULL AND {R.ipv4('ip_dst')} IS NOT NULL)
+SELECT trace_day, {_PREFIX.format(t='s')} AS src_prefix, {_PREFIX.format(t='d')} AS dst_prefix,
+  count(*) AS frames, sum(b) AS bytes
+FROM r GROUP BY ALL
+"""
+
+_VALID_ADDR = f"""t AS ({R.tokens_of('packets', ['ip_src', 'ip_dst'], 'trace_id, trace_day')}),
+a AS (SELECT trace_id, trace_day, field, {R.trim_ws('token')} AS address FROM t
+      WHERE {R.ipv4('token')} IS NOT NULL)"""
+
+ADDRESS_PERSISTENCE_SQL = f"""
+WITH {_VALID_ADDR}
+SELECT address, count(DISTINCT trace_id) AS traces, count(DISTINCT trace_day) AS days,
+  count(CASE WHEN field = 'ip_src' THEN 1 END) AS as_src, count(CASE WHEN field = 'ip_dst' THEN 1 END) AS as_dst,
+  min(trace_day) AS first_day, max(trace_day) AS last_day
+FROM a GROUP BY address HAVING count(DISTINCT trace_id) >= 5
+"""
+
+NEW_SOURCES_PER_DAY_SQL = f"""
+WITH {_VALID_ADDR},
+s AS (SELECT DISTINCT trace_day, address FROM a WHERE field = 'ip_src'),
+f AS (SELECT address, min(trace_day) AS first_day FROM s GROUP BY address),
+days AS (SELECT DISTINCT trace_day FROM packets),
+per AS (SELECT trace_day, count(*) AS sources FROM s GROUP BY trace_day),
+new AS (SELECT first_day AS trace_day, count(*) AS new_sources FROM f GROUP BY first_day)
+SELECT d.trace_day, coalesce(sources, 0) AS sources, coalesce(new_sources, 0) AS new_sources,
+  CAST(sum(coalesce(new_sources, 0)) OVER (ORDER BY d.trace_day) AS BIGINT) AS cumulative
+FROM days d LEFT JOIN per USING (trace_day) LEFT JOIN new USING (trace_day)
+"""
+
+INTERVAL_FEATURE_MATRIX_SQL = f"""
+WITH r AS (SELECT *, {R.minute_of('timestamp')} AS bin FROM packets),
+rb AS (SELECT trace_id, bin, count(*) AS frames FROM r WHERE bin IS NOT NULL GROUP BY ALL),
+t AS ({R.tokens_of('r', ['frame_len', 'ip_src', 'ip_dst', 'tcp_dstport'], 'trace_id, bin')}),
+v AS (SELECT trace_id, bin, field,
+        CASE WHEN field IN ('ip_src', 'ip_dst') AND token != '' THEN {R.trim_ws('token')}
+             WHEN field IN ('frame_len', 'tcp_dstport') THEN CAST({R.dec('token')} AS VARCHAR) END AS value,
+        {R.dec('token')} AS x
+      FROM t WHERE bin IS NOT NULL),
+c AS (SELECT trace_id, bin, field, value, count(*) AS c, sum(x) AS s FROM v WHERE value IS NOT NULL GROUP BY ALL),
+n AS (SELECT trace_id, bin, field, sum(c) AS n, count(*) AS k, sum(s) AS total FROM c GROUP BY ALL),
+e AS (SELECT c.trace_id, c.bin, c.field, CASE WHEN n.k = 1 THEN 0.0 WHEN n.k > 1 THEN sum(c.c / n.n * log2(n.n / c.c)) / log2(n.k) END AS h,
+        max(n.total) AS total
+      FROM c JOIN n USING (trace_id, bin, field) GROUP BY c.trace_id, c.bin, c.field, n.k)
+SELECT rb.trace_id, rb.bin, rb.frames,
+  coalesce(max(CASE WHEN e.field = 'frame_len' THEN e.total END), 0.0) AS bytes,
+  max(CASE WHEN e.field = 'ip_src' THEN e.h END) AS src_entropy,
+  max(CASE WHEN e.field = 'ip_dst' THEN e.h END) AS dst_entropy,
+  max(CASE WHEN e.field = 'tcp_dstport' THEN e.h END) AS dport_entropy
+FROM rb LEFT JOIN e USING (trace_id, bin) GROUP BY rb.trace_id, rb.bin, rb.frames
+"""

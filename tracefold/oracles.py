@@ -8,7 +8,8 @@ collects them by query name.
 
 from __future__ import annotations
 
-from tracefold.operators import decoding, features, profile
+from tracefold.operators import anomalies, decoding, detection, features, ledger, profile, reports
+from tracefold.sources import landing
 
 ORACLE_SQL: dict[str, str] = {
     "trace_volume": features.TRACE_VOLUME_SQL,
@@ -27,4 +28,39 @@ ORACLE_SQL: dict[str, str] = {
     "decode_tcp_flags": decoding.DECODE_TCP_FLAGS_SQL,
     "encode_ipv4": decoding.ENCODE_IPV4_SQL,
     "field_quality": decoding.FIELD_QUALITY_SQL,
+    "loaded_traces": reports.LOADED_TRACES_SQL,
+    "scan_day_range": reports.SCAN_DAY_RANGE_SQL,
+    "daily_traffic_summary": reports.DAILY_TRAFFIC_SUMMARY_SQL,
+    "top_source_addresses": reports.TOP_SOURCE_ADDRESSES_SQL,
+    "top_tcp_services": reports.TOP_TCP_SERVICES_SQL,
+    "protocol_names_mix": reports.PROTOCOL_NAMES_MIX_SQL,
+    "per_minute_traffic": reports.PER_MINUTE_TRAFFIC_SQL,
+    "trace_time_quality": reports.TRACE_TIME_QUALITY_SQL,
+    "duplicate_frames": reports.DUPLICATE_FRAMES_SQL,
+    "traffic_matrix_prefix16": reports.TRAFFIC_MATRIX_PREFIX16_SQL,
+    "address_persistence": reports.ADDRESS_PERSISTENCE_SQL,
+    "new_sources_per_day": reports.NEW_SOURCES_PER_DAY_SQL,
+    "interval_feature_matrix": reports.INTERVAL_FEATURE_MATRIX_SQL,
+    "port_scan_sources": detection.PORT_SCAN_SOURCES_SQL,
+    "syn_flood_targets": detection.SYN_FLOOD_TARGETS_SQL,
+    "feature_outliers": detection.FEATURE_OUTLIERS_SQL,
+    "dedupe_anomaly_labels": anomalies.DEDUPE_ANOMALY_LABELS_SQL,
+    "anomaly_label_summary": anomalies.ANOMALY_LABEL_SUMMARY_SQL,
+    "anomaly_packet_match": anomalies.ANOMALY_PACKET_MATCH_SQL,
+    "ledger_latest_status": ledger.LEDGER_LATEST_STATUS_SQL,
+    "failure_causes": ledger.FAILURE_CAUSES_SQL,
+    "pending_feature_traces": ledger.PENDING_FEATURE_TRACES_SQL,
+    "trace_manifest": landing.TRACE_MANIFEST_SQL,
+    "read_traces": landing.READ_TRACES_SQL,
+    "validate_traces": landing.VALIDATE_TRACES_SQL,
+    "quarantine_bad_lines": landing.QUARANTINE_BAD_LINES_SQL,
+    "pending_traces": landing.PENDING_TRACES_SQL,
+    "reexport_diff": landing.REEXPORT_DIFF_SQL,
+    "ingest_traces": landing.INGEST_TRACES_SQL,
+    "ingest_restart": landing.INGEST_RESTART_SQL,
+    "upsert_packets": landing.UPSERT_PACKETS_SQL,
+    "provision_feature_days": landing.PROVISION_FEATURE_DAYS_SQL,
+    "extract_features": landing.EXTRACT_FEATURES_SQL,
+    "extract_restart": landing.EXTRACT_RESTART_SQL,
+    "nightly_run": landing.NIGHTLY_RUN_SQL,
 }

@@ -135,3 +135,99 @@ def reexport_diff(listing: DataFrame, lines: DataFrame, packets: DataFrame) -> D
         F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long").alias("bad_lines"),
         common_n.alias("common"), (stored_n - common_n).alias("only_stored"),
         (landed_n - common_n).alias("only_landed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CELLS = "len(string_split(line, chr(9)))"
+_LANDED = "SELECT file_name AS trace_id, substr(file_name, 1, 8) AS trace_day, size_bytes FROM capture_files WHERE NOT suffix(file_name, '._COPYING_')"
+_STATS = f"SELECT file_name AS trace_id, count(*) AS lines, count(CASE WHEN {_CELLS} != 23 THEN 1 END) AS bad_lines FROM capture_lines GROUP BY file_name"
+
+TRACE_MANIFEST_SQL = """
+SELECT file_name, file_name AS trace_id, substr(file_name, 1, 8) AS trace_day, size_bytes, modified_at,
+  CASE WHEN suffix(file_name, '._COPYING_') THEN 'partial' WHEN size_bytes = 0 THEN 'empty' ELSE 'capture' END AS kind
+FROM capture_files
+"""
+
+READ_TRACES_SQL = (f"SELECT file_name, line_no, CAST({_CELLS} AS INTEGER) AS cells, "
+                   + ", ".join(f"string_split(line, chr(9))[{i + 1}] AS {c}" for i, c in enumerate(EXPORT_FIELDS))
+                   + " FROM capture_lines")
+
+VALIDATE_TRACES_SQL = f"""
+WITH caps AS ({_LANDED}), s AS ({_STATS})
+SELECT trace_id, coalesce(lines, 0) AS lines, coalesce(bad_lines, 0) AS bad_lines,
+  CASE WHEN coalesce(lines, 0) = 0 THEN 'empty' WHEN bad_lines > 0 THEN 'malformed' ELSE 'ok' END AS verdict
+FROM caps LEFT JOIN s USING (trace_id)
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT file_name, line_no, CAST({_CELLS} AS INTEGER) AS cells,
+  CASE WHEN line = '' THEN 'empty' WHEN {_CELLS} < 23 THEN 'short' ELSE 'long' END AS reason, line
+FROM capture_lines WHERE {_CELLS} != 23
+"""
+
+PENDING_TRACES_SQL = f"SELECT * FROM ({_LANDED}) WHERE trace_id NOT IN (SELECT trace_id FROM packets)"
+
+_ROW = "concat_ws(chr(9), " + ", ".join(f"coalesce({c}, '')" for c in EXPORT_FIELDS) + ")"
+
+REEXPORT_DIFF_SQL = f"""
+WITH re AS (SELECT trace_id FROM ({_LANDED}) WHERE trace_id IN (SELECT trace_id FROM packets)
+              AND trace_id IN (SELECT file_name FROM capture_lines)),
+lc AS (SELECT file_name AS trace_id, line AS row, count(*) AS c FROM capture_lines
+       WHERE file_name IN (SELECT trace_id FROM re) AND {_CELLS} = 23 GROUP BY ALL),
+sc AS (SELECT trace_id, {_ROW} AS row, count(*) AS c FROM packets WHERE trace_id IN (SELECT trace_id FROM re) GROUP BY ALL),
+j AS (SELECT coalesce(lc.trace_id, sc.trace_id) AS trace_id, coalesce(lc.c, 0) AS l, coalesce(sc.c, 0) AS s
+      FROM lc FULL OUTER JOIN sc ON lc.trace_id = sc.trace_id AND lc.row = sc.row),
+agg AS (SELECT trace_id, sum(s) AS stored, sum(l) AS landed, sum(least(s, l)) AS common FROM j GROUP BY trace_id),
+st AS ({_STATS})
+SELECT re.trace_id, CAST(coalesce(stored, 0) AS BIGINT) AS stored, CAST(coalesce(landed, 0) AS BIGINT) AS landed,
+  coalesce(bad_lines, 0) AS bad_lines, CAST(coalesce(common, 0) AS BIGINT) AS common,
+  CAST(coalesce(stored, 0) - coalesce(common, 0) AS BIGINT) AS only_stored,
+  CAST(coalesce(landed, 0) - coalesce(common, 0) AS BIGINT) AS only_landed
+FROM re LEFT JOIN agg USING (trace_id) LEFT JOIN st USING (trace_id)
+"""
+
+# Results of the writing jobs, stated over their input tables.
+_PENDING_VERDICTS = f"""
+SELECT trace_id, trace_day,
+  CASE WHEN coalesce(lines, 0) > 0 AND coalesce(bad_lines, 0) = 0 THEN 'ok' ELSE 'failed' END AS status,
+  coalesce(lines, 0) AS lines
+FROM ({_LANDED}) LEFT JOIN ({_STATS}) USING (trace_id)"""
+
+INGEST_TRACES_SQL = f"SELECT trace_id, trace_day, status, lines FROM ({_PENDING_VERDICTS}) WHERE trace_id NOT IN (SELECT trace_id FROM packets)"
+
+INGEST_RESTART_SQL = f"SELECT trace_id, trace_day, lines AS rows FROM ({INGEST_TRACES_SQL}) WHERE status = 'ok'"
+
+UPSERT_PACKETS_SQL = f"""
+WITH acc AS (SELECT trace_id, lines FROM ({_PENDING_VERDICTS}) WHERE status = 'ok'),
+st AS (SELECT trace_id, count(*) AS rows FROM packets WHERE trace_id NOT IN (SELECT trace_id FROM acc) GROUP BY trace_id)
+SELECT trace_id, lines AS rows, 'landing' AS source FROM acc
+UNION ALL SELECT trace_id, rows, 'store' AS source FROM st
+"""
+
+PROVISION_FEATURE_DAYS_SQL = f"""
+WITH k AS (SELECT DISTINCT trace_day, trace_id, 1 AS s FROM packets
+           UNION ALL SELECT trace_day, trace_id, 0 AS s FROM ({_LANDED})),
+d AS (SELECT trace_day, trace_id, max(s) AS s FROM k GROUP BY ALL)
+SELECT trace_day, count(*) AS traces, sum(s) AS stored FROM d GROUP BY trace_day
+"""
+
+_UNFINISHED = """SELECT trace_id, min(trace_day) AS trace_day FROM packets
+  WHERE trace_id NOT IN (SELECT trace_id FROM run_ledger WHERE stage = 'features' AND status = 'ok')
+  GROUP BY trace_id"""
+
+EXTRACT_FEATURES_SQL = f"""
+SELECT trace_id, trace_day, 'ok' AS status, CAST(row_number() OVER (ORDER BY trace_id) AS INTEGER) AS position
+FROM ({_UNFINISHED})
+"""
+
+EXTRACT_RESTART_SQL = f"SELECT trace_id, CAST(1 AS BIGINT) AS feature_rows, true AS done FROM ({_UNFINISHED})"
+
+NIGHTLY_RUN_SQL = f"""
+WITH ing AS ({INGEST_TRACES_SQL}),
+stored AS (SELECT trace_id FROM packets UNION SELECT trace_id FROM ing WHERE status = 'ok')
+SELECT trace_id, 'ingest' AS stage, status FROM ing
+UNION ALL
+SELECT trace_id, 'features' AS stage, 'ok' AS status FROM stored
+WHERE trace_id NOT IN (SELECT trace_id FROM run_ledger WHERE stage = 'features' AND status = 'ok')
+"""
