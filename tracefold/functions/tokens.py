@@ -18,11 +18,17 @@ def split_cell(c) -> Column:
     return F.split(F.col(c) if isinstance(c, str) else c, ",", -1)
 
 
-def field_cells(fields: Iterable[str], extra: Sequence[tuple[str, Column]] = ()) -> Column:
-    """Array of (field, tokens) structs, one per field, for a single generator."""
-    items = [F.struct(F.lit(f).alias("field"), split_cell(f).alias("tokens")) for f in fields]
-    items += [F.struct(F.lit(name).alias("field"), expr.alias("tokens")) for name, expr in extra]
-    return F.array(*items)
+def field_cells(fields: Iterable[str], extra: Sequence[tuple[str, Column]] = (), *, coded: bool = False) -> Column:
+    """Array of (field, tokens) structs, one per field, for a single generator.
+
+    With ``coded`` the field is its position in the list (a tinyint named
+    ``fid``), which makes grouping on it much cheaper than on its name.
+    """
+    cols = [(f, split_cell(f)) for f in fields] + list(extra)
+    if coded:
+        return F.array(*[F.struct(F.lit(i).cast("tinyint").alias("fid"), expr.alias("tokens"))
+                         for i, (_, expr) in enumerate(cols)])
+    return F.array(*[F.struct(F.lit(name).alias("field"), expr.alias("tokens")) for name, expr in cols])
 
 
 def explode_fields(
@@ -33,19 +39,23 @@ def explode_fields(
     with_position: bool = False,
     keep_null_cells: bool = False,
     extra: Sequence[tuple[str, Column]] = (),
+    coded: bool = False,
 ) -> DataFrame:
     """One row per (key..., field, token).
 
     ``keep_null_cells`` emits one NULL token for a NULL cell, so that every
     (key, field) pair shows up downstream even when it has no token at all.
-    ``extra`` adds pseudo-fields given as array-valued expressions.
+    ``extra`` adds pseudo-fields given as array-valued expressions. With
+    ``coded`` the field column is ``fid``, the field's position in
+    ``fields + extra``.
     """
     fields = list(fields)
-    base = df.select(*keys, F.inline(field_cells(fields, extra)))
+    base = df.select(*keys, F.inline(field_cells(fields, extra, coded=coded)))
+    fcol = "fid" if coded else "field"
     tokens = F.col("tokens")
     if keep_null_cells:
         tokens = F.coalesce(tokens, F.array(F.lit(None).cast("string")))
     if with_position:
-        out = base.select(*keys, "field", F.posexplode(tokens).alias("pos", "token"))
-        return out.select(*keys, "field", (F.col("pos") + 1).cast("int").alias("position"), "token")
-    return base.select(*keys, "field", F.explode(tokens).alias("token"))
+        out = base.select(*keys, fcol, F.posexplode(tokens).alias("pos", "token"))
+        return out.select(*keys, fcol, (F.col("pos") + 1).cast("int").alias("position"), "token")
+    return base.select(*keys, fcol, F.explode(tokens).alias("token"))

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions import sql_rules as R
 from tracefold.operators import stats as S
-from tracefold.operators.frequency import (
-    DAY_FIELD,
-    PACKET_FIELD,
-    decoded_counts,
-    raw_token_counts,
-    with_distribution_windows,
-)
+from tracefold.operators.frequency import DAY_FIELD, PACKET_FIELD, value_frequencies
 from tracefold.schema import (
     ADDRESS_FIELDS,
     ANALYZED_FIELDS,
@@ -47,16 +41,18 @@ def per_field(packets: DataFrame, fields: Sequence[str], *, packets_count: bool
     aggregates, then folded into one row per trace with one aggregate per
     field, which keeps both the plan and the per-row work small.
     """
-    raw = raw_token_counts(packets, fields, ("trace_id",), keep_null_cells=keep_null_cells,
-                           with_packet_count=packets_count, with_day=day)
-    w = with_distribution_windows(decoded_counts(raw))
-    summ = S.field_summaries(w).selectExpr(
-        "trace_id", "field",
+    w, fs = value_frequencies(packets, fields, ("trace_id",), keep_null_cells=keep_null_cells,
+                              with_packet_count=packets_count, with_day=day)
+    summ = S.field_summaries(w, fs).selectExpr(
+        "trace_id", "fid", "day",
         "named_struct({}) AS s".format(", ".join(
             [f"'{c}', {c}" for c in S.SUMMARY_COLUMNS]
             + ["'percentiles', CASE WHEN n > 0 THEN array({}) END".format(", ".join(f"p{p}" for p in PERCENTILES))])))
-    names = list(fields) + ([PACKET_FIELD] if packets_count else []) + ([DAY_FIELD] if day else [])
-    return summ.groupBy("trace_id").agg(*[F.expr(f"max(CASE WHEN field = '{f}' THEN s END) AS `{f}`") for f in names])
+    names = list(fields) + ([PACKET_FIELD] if packets_count else [])
+    folds = [F.expr(f"max(CASE WHEN fid = {fs.code(f)} THEN s END) AS `{f}`") for f in names]
+    if day:
+        folds.append(F.expr(f"min(CASE WHEN fid = {fs.code(DAY_FIELD)} THEN day END) AS trace_day"))
+    return summ.groupBy("trace_id").agg(*folds)
 
 
 # ---------------------------------------------------------------- feature groups
@@ -134,7 +130,7 @@ def _protocol_cols() -> list[str]:
 def trace_features(packets: DataFrame) -> DataFrame:
     """One row per trace: trace_id, trace_day and the 117 features in fixed order."""
     wide = per_field(packets, ANALYZED_FIELDS, packets_count=True, day=True, keep_null_cells=False)
-    cols = [f"`{DAY_FIELD}`.text_min AS trace_day"]
+    cols = ["trace_day"]
     cols += _volume_cols()
     for f in PROFILED_FIELDS:
         cols += _profile_cols(f)

@@ -6,21 +6,25 @@ each field occurs. So packets are flattened into tokens once, counted per
 runs once per distinct token instead of once per token. The result is small
 compared with the packet table, and every later step works on it.
 
+Fields travel as tinyint codes (``fid``, the position in a :class:`FieldSet`),
+which keeps the grouping keys narrow; names come back only in final results.
+
 Decoded rows come in three kinds:
 
 * ``NUMERIC`` (0): decimal or hexadecimal value in ``num``; ``key`` is NULL.
 * ``TEXT`` (1): the raw token text in ``key`` (versions, raw addresses, day).
 * ``ADDRESS`` (2): the decoded IPv4 value in ``num``.
 
-``pkey`` (the window partition key) is NULL for numeric rows, so one window partition holds one
-(trace, field) distribution, whose size is bounded by the field's value
-domain. Text and address rows get a partition of their own, so a trace with
-millions of addresses is spread over all tasks instead of one.
+``pkey`` (the window partition key) is NULL for numeric rows, so one window
+partition holds one (trace, field) distribution, whose size is bounded by the
+field's value domain. Text and address rows get a partition of their own, so
+a trace with millions of addresses is spread over all tasks instead of one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +40,27 @@ PACKET_FIELD = "__pkt"   # the unsplit frame_len cell: numeric means one packet
 DAY_FIELD = "__day"      # the stored capture day
 
 
+@dataclass(frozen=True)
+class FieldSet:
+    """The fields of one frequency table, in code order."""
+
+    names: tuple[str, ...]
+
+    def code(self, name: str) -> int:
+        return self.names.index(name)
+
+    def codes(self, names: Sequence[str]) -> list[int]:
+        return [i for i, n in enumerate(self.names) if n in names]
+
+    def is_in(self, names: Sequence[str]) -> Column:
+        codes = self.codes(names)
+        return F.col("fid").isin(*codes) if codes else F.lit(False)
+
+    def name(self) -> Column:
+        """The field name of the ``fid`` column."""
+        return F.element_at(F.array(*[F.lit(n) for n in self.names]), F.col("fid").cast("int") + 1)
+
+
 def raw_token_counts(
     packets: DataFrame,
     fields: Sequence[str] = ANALYZED_FIELDS,
@@ -44,18 +69,19 @@ def raw_token_counts(
     keep_null_cells: bool = False,
     with_packet_count: bool = False,
     with_day: bool = False,
-) -> DataFrame:
-    """Frequency of every raw token text: (by..., field, token, cnt)."""
+) -> tuple[DataFrame, FieldSet]:
+    """Frequency of every raw token text: (by..., fid, token, cnt), and the field codes."""
     extra = []
     if with_packet_count:
         extra.append((PACKET_FIELD, F.array(F.col("frame_len"))))
     if with_day:
         extra.append((DAY_FIELD, F.array(F.col("trace_day"))))
-    tokens = explode_fields(packets, fields, by, keep_null_cells=keep_null_cells, extra=extra)
-    return tokens.groupBy(*by, "field", "token").agg(F.count(F.lit(1)).alias("cnt"))
+    fs = FieldSet(tuple(fields) + tuple(name for name, _ in extra))
+    tokens = explode_fields(packets, fields, by, keep_null_cells=keep_null_cells, extra=extra, coded=True)
+    return tokens.groupBy(*by, "fid", "token").agg(F.count(F.lit(1)).alias("cnt")), fs
 
 
-def _variants(field: Column, token: Column) -> Column:
+def _variants(fs: FieldSet, token: Column) -> Column:
     """Decoded forms of one distinct token, as an array of (kind, num, key)."""
 
     def v(kind: int, num: Column | None, key: Column | None) -> Column:
@@ -65,24 +91,21 @@ def _variants(field: Column, token: Column) -> Column:
             (key if key is not None else F.lit(None)).cast("string").alias("key"),
         )
 
-    is_addr = field.isin(*ADDRESS_FIELDS)
-    is_text = field.isin(*TEXT_FIELDS, DAY_FIELD)
-    is_hex = field.isin(*HEX_FIELDS)
-    numeric = F.when(is_hex, hex_word(token).cast("double")).otherwise(decimal_value(token))
+    numeric = F.when(fs.is_in(HEX_FIELDS), hex_word(token).cast("double")).otherwise(decimal_value(token))
     return (
-        F.when(is_addr, F.array(v(TEXT, None, token), v(ADDRESS, ipv4_value(token), None)))
-        .when(is_text, F.array(v(TEXT, None, token)))
+        F.when(fs.is_in(ADDRESS_FIELDS), F.array(v(TEXT, None, token), v(ADDRESS, ipv4_value(token), None)))
+        .when(fs.is_in([*TEXT_FIELDS, DAY_FIELD]), F.array(v(TEXT, None, token)))
         .otherwise(F.array(v(NUMERIC, numeric, None)))
     )
 
 
-def decoded_counts(raw: DataFrame, by: Sequence[str] = ("trace_id",)) -> DataFrame:
+def decoded_counts(raw: DataFrame, fs: FieldSet, by: Sequence[str] = ("trace_id",)) -> DataFrame:
     """Merge raw tokens of equal decoded value.
 
-    Output columns: by..., field, kind, key, pkey, num, cnt, where ``pkey`` is
+    Output columns: by..., fid, kind, pkey, key, num, cnt, where ``pkey`` is
     the window partition key described in the module docstring.
     """
-    dec = raw.select(*by, "field", "cnt", F.inline(_variants(F.col("field"), F.col("token"))))
+    dec = raw.select(*by, "fid", "cnt", F.inline(_variants(fs, F.col("token"))))
     pkey = (
         F.when(F.col("kind") == NUMERIC, F.lit(None).cast("string"))
         .when(F.col("kind") == TEXT, F.concat(F.lit("t"), F.col("key")))
@@ -90,19 +113,20 @@ def decoded_counts(raw: DataFrame, by: Sequence[str] = ("trace_id",)) -> DataFra
     )
     dec = dec.withColumn("pkey", pkey)
     # One exchange serves both the merge below and the window that follows.
-    dec = dec.repartition(*by, "field", "pkey")
-    return dec.groupBy(*by, "field", "kind", "pkey", "key", "num").agg(F.sum("cnt").alias("cnt"))
+    dec = dec.repartition(*by, "fid", "pkey")
+    return dec.groupBy(*by, "fid", "kind", "pkey", "key", "num").agg(F.sum("cnt").alias("cnt"))
 
 
 def with_distribution_windows(dec: DataFrame, by: Sequence[str] = ("trace_id",)) -> DataFrame:
     """Add per-distribution totals and the running count used by percentiles.
 
     ``wn``: kept tokens of the distribution; ``wmean``: their mean;
-    ``cum``: tokens with a value at most this row's.
+    ``wmax``: the largest count of one value; ``cum``: tokens with a value at
+    most this row's.
     """
     valid = F.col("num").isNotNull()
     kept = F.when(valid, F.col("cnt"))
-    part = Window.partitionBy(*by, "field", "pkey")
+    part = Window.partitionBy(*by, "fid", "pkey")
     ordered = part.orderBy(F.col("num").asc_nulls_last())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,6 +134,7 @@ def with_distribution_windows(dec: DataFrame, by: Sequence[str] = ("trace_id",))
         "*",
         F.sum(kept).over(whole).alias("wn"),
         F.sum(F.when(valid, F.col("cnt") * F.col("num"))).over(whole).alias("wsum"),
+        F.max(kept).over(whole).alias("wmax"),
         F.sum(kept).over(running).alias("cum"),
     ).withColumn("wmean", F.col("wsum") / F.col("wn"))
 
@@ -120,10 +145,13 @@ def value_frequencies(
     by: Sequence[str] = ("trace_id",),
     *,
     keep_null_cells: bool = True,
-) -> DataFrame:
+    with_packet_count: bool = False,
+    with_day: bool = False,
+) -> tuple[DataFrame, FieldSet]:
     """Windowed frequency table of the given fields (see module docstring)."""
-    raw = raw_token_counts(packets, fields, by, keep_null_cells=keep_null_cells)
-    return with_distribution_windows(decoded_counts(raw, by), by)
+    raw, fs = raw_token_counts(packets, fields, by, keep_null_cells=keep_null_cells,
+                               with_packet_count=with_packet_count, with_day=with_day)
+    return with_distribution_windows(decoded_counts(raw, fs, by), by), fs
 
 
 def numeric_token(field: Column, token: Column) -> Column:
@@ -138,6 +166,8 @@ def decoded_token_counts(
     extra: Sequence[tuple[str, Column]] = (),
 ) -> DataFrame:
     """(by..., field, token, cnt, num): raw token counts with each distinct token decoded once."""
-    tokens = explode_fields(packets, fields, by, extra=extra)
-    raw = tokens.groupBy(*by, "field", "token").agg(F.count(F.lit(1)).alias("cnt"))
-    return raw.withColumn("num", numeric_token(F.col("field"), F.col("token")))
+    fs = FieldSet(tuple(fields) + tuple(name for name, _ in extra))
+    tokens = explode_fields(packets, fields, by, extra=extra, coded=True)
+    raw = tokens.groupBy(*by, "fid", "token").agg(F.count(F.lit(1)).alias("cnt"))
+    named = raw.select(*by, fs.name().alias("field"), "token", "cnt")
+    return named.withColumn("num", numeric_token(F.col("field"), F.col("token")))

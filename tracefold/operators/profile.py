@@ -21,16 +21,18 @@ from tracefold.schema import PERCENTILES, PROFILED_FIELDS
 
 def token_value_counts(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """(trace_id, field, value, cnt): tokens of equal decoded value merged."""
-    dec = decoded_counts(raw_token_counts(packets, fields))
+    raw, fs = raw_token_counts(packets, fields)
+    dec = decoded_counts(raw, fs)
     return (dec.where((F.col("kind") == NUMERIC) & F.col("num").isNotNull())
-            .select("trace_id", "field", F.col("num").alias("value"), F.col("cnt").cast("long").alias("cnt")))
+            .select("trace_id", fs.name().alias("field"), F.col("num").alias("value"),
+                    F.col("cnt").cast("long").alias("cnt")))
 
 
 def field_profile(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Seven-statistic profile per (trace_id, field); every statistic NULL when n = 0."""
-    w = value_frequencies(packets, fields)
+    w, fs = value_frequencies(packets, fields)
     var = S.value_var()
-    return w.groupBy("trace_id", "field").agg(
+    out = w.groupBy("trace_id", "fid").agg(
         F.coalesce(S.kept_count(), F.lit(0)).cast("long").alias("n"),
         S.value_min().alias("min_value"),
         S.value_max().alias("max_value"),
@@ -40,6 +42,7 @@ def field_profile(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -
         S.value_percentiles().alias("percentiles"),
         S.value_entropy().alias("entropy"),
     )
+    return out.select("trace_id", fs.name().alias("field"), *[c for c in out.columns if c not in ("trace_id", "fid")])
 
 
 def field_moments(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
@@ -58,11 +61,12 @@ def field_percentiles(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELD
 
 
 def field_entropy(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
-    w = value_frequencies(packets, fields)
-    return w.groupBy("trace_id", "field").agg(
+    w, fs = value_frequencies(packets, fields)
+    out = w.groupBy("trace_id", "fid").agg(
         S.distinct_values().cast("long").alias("distinct_values"),
         S.value_entropy().alias("entropy"),
     )
+    return out.select("trace_id", fs.name().alias("field"), "distinct_values", "entropy")
 
 
 # ---------------------------------------------------------------- reference SQL

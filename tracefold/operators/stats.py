@@ -84,15 +84,6 @@ def value_entropy(cond: Column | None = None) -> Column:
     return F.when(k == 1, F.lit(0.0)).when(k > 1, h / F.log2(k))
 
 
-def value_mode(cond: Column | None = None) -> Column:
-    """(cnt, num) of the most frequent value, ties to the largest value."""
-    return F.max(F.when(numeric_rows(cond), F.struct(F.col("cnt").alias("cnt"), F.col("num").alias("num"))))
-
-
-def address_mode(cond: Column | None = None) -> Column:
-    return F.max(F.when(address_rows(cond), F.struct(F.col("cnt").alias("cnt"), F.col("num").alias("num"))))
-
-
 def count_where_value(cond: Column, value: float) -> Column:
     return F.coalesce(F.sum(F.when(numeric_rows(cond) & (F.col("num") == value), F.col("cnt"))), F.lit(0)).cast("long")
 
@@ -128,14 +119,15 @@ _SUMMARY_SQL = [
     f"CASE count(CASE WHEN {_NUM} THEN 1 END) WHEN 0 THEN NULL WHEN 1 THEN 0.0D ELSE"
     f" sum(CASE WHEN {_NUM} THEN -(cnt / wn) * log2(cnt / wn) END)"
     f" / log2(count(CASE WHEN {_NUM} THEN 1 END)) END AS entropy",
-    f"max(CASE WHEN {_NUM} THEN named_struct('cnt', cnt, 'num', num) END) AS mode",
-    f"max(CASE WHEN {_ADR} THEN named_struct('cnt', cnt, 'num', num) END) AS amode",
+    f"max(CASE WHEN {_NUM} THEN wmax END) AS mode_cnt",
+    f"max(CASE WHEN {_NUM} AND cnt = wmax THEN num END) AS mode_value",
+    # Address mode: one exact key orders by count, then by address (below 2^32).
+    f"max(CASE WHEN {_ADR} THEN CAST(cnt AS DECIMAL(38, 0)) * 4294967296 + CAST(num AS DECIMAL(38, 0)) END) AS akey",
     f"CAST(coalesce(sum(CASE WHEN {_TXT} THEN cnt END), 0) AS BIGINT) AS text_n",
     f"CAST(coalesce(sum(CASE WHEN {_TXT} AND key != '' THEN cnt END), 0) AS BIGINT) AS text_n_nonempty",
     f"CAST(count(CASE WHEN {_TXT} THEN 1 END) AS BIGINT) AS text_k",
     f"CAST(coalesce(sum(CASE WHEN {_TXT} AND key = '4' THEN cnt END), 0) AS BIGINT) AS text_4",
     f"CAST(coalesce(sum(CASE WHEN {_TXT} AND key = '6' THEN cnt END), 0) AS BIGINT) AS text_6",
-    f"min(CASE WHEN {_TXT} THEN key END) AS text_min",
 ] + [
     f"CAST(coalesce(sum(CASE WHEN {_NUM} AND num = {v} THEN cnt END), 0) AS BIGINT) AS eq_{v}"
     for v in (1, 6, 17, 47)
@@ -144,28 +136,34 @@ _SUMMARY_SQL = [
 ]
 
 
-def field_summaries(w, by=("trace_id",)):
+def field_summaries(w, fs, by=("trace_id",)):
     """One row per (by..., field) with every statistic any feature needs.
 
     The aggregates are generic: they do not depend on the field, so each
     frequency row feeds about thirty aggregate buffers however many fields
-    are summarized. Percentiles come out as 13 scalar columns ``p<pct>``.
+    are summarized. Every buffer is a fixed-width number, so Spark runs this
+    as a code-generated hash aggregation. Percentiles come out as 13 scalar
+    columns ``p<pct>``. Text keys of the day pseudo-field stay a grouping
+    key (``day``) so the stored day needs no string aggregate here.
     """
-    out = w.groupBy(*by, "field").agg(*[F.expr(e) for e in _SUMMARY_SQL])
+    day_code = fs.code("__day") if "__day" in fs.names else -1
+    day = f"CASE WHEN fid = {day_code} THEN key END AS day"
+    out = w.selectExpr("*", day).groupBy(*by, "fid", "day").agg(*[F.expr(e) for e in _SUMMARY_SQL])
     return out.selectExpr(
-        *by, "field", *[c for c in _BASE_COLUMNS],
-        "mode.num AS mode_value", "mode.cnt AS mode_cnt",
-        "CAST(amode.num AS BIGINT) AS addr_value", "amode.cnt AS addr_cnt",
+        *by, "fid", "day", *[c for c in _BASE_COLUMNS],
+        "CAST(mode_value AS DOUBLE) AS mode_value", "mode_cnt",
+        "CAST(akey % 4294967296 AS BIGINT) AS addr_value",
+        "CAST(floor(akey / 4294967296) AS BIGINT) AS addr_cnt",
         *[f"p{p}" for p in PERCENTILES],
     )
 
 
 _BASE_COLUMNS = ("n", "k", "vmin", "vmax", "vsum", "var", "entropy", "text_n", "text_n_nonempty",
-                 "text_k", "text_4", "text_6", "text_min", "eq_1", "eq_6", "eq_17", "eq_47")
+                 "text_k", "text_4", "text_6", "eq_1", "eq_6", "eq_17", "eq_47")
 
 
 SUMMARY_COLUMNS = (
     "n", "k", "vmin", "vmax", "vsum", "var", "entropy", "mode_value", "mode_cnt", "addr_value",
-    "addr_cnt", "text_n", "text_n_nonempty", "text_k", "text_4", "text_6", "text_min",
+    "addr_cnt", "text_n", "text_n_nonempty", "text_k", "text_4", "text_6",
     "eq_1", "eq_6", "eq_17", "eq_47", *[f"p{p}" for p in PERCENTILES],
 )

@@ -28,10 +28,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Split an input that arrives as fewer partitions than the session has cores.
+
+    A dataset of many files is read in many partitions and is returned as is;
+    a single large row group would otherwise be flattened and counted by one
+    task. Column pruning and filters still reach the scan below the split.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def read_packets(spark: SparkSession, path: str) -> DataFrame:
     """Packet rows with the fixed schema: trace_id, trace_day, then the 23 export cells."""
     df = spark.read.schema(PACKET_SCHEMA).parquet(path)
-    return df.select(*PACKET_SCHEMA.fieldNames())
+    return spread(df.select(*PACKET_SCHEMA.fieldNames()))
 
 
 def packets(spark: SparkSession, folder: str) -> DataFrame:
