@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from tracefold.operators import anomalies, decoding, detection, features, ledger, profile, reports
 from tracefold.sources import landing
+from tracefold.streaming import jobs as streaming
 
 ORACLE_SQL: dict[str, str] = {
     "trace_volume": features.TRACE_VOLUME_SQL,
@@ -63,4 +64,9 @@ ORACLE_SQL: dict[str, str] = {
     "extract_features": landing.EXTRACT_FEATURES_SQL,
     "extract_restart": landing.EXTRACT_RESTART_SQL,
     "nightly_run": landing.NIGHTLY_RUN_SQL,
+    "streaming_minute_volume": streaming.STREAMING_MINUTE_VOLUME_SQL,
+    "streaming_top_sources": streaming.STREAMING_TOP_SOURCES_SQL,
+    "streaming_syn_alerts": streaming.STREAMING_SYN_ALERTS_SQL,
+    "streaming_landing_watch": streaming.STREAMING_LANDING_WATCH_SQL,
+    "streaming_ingest": landing.INGEST_TRACES_SQL,
 }
