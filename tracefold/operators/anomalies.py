@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions import sql_rules as R
-from tracefold.functions.decode import decimal_value, epoch_decimal, trim_ws
+from tracefold.functions.decode import decimal_value, epoch_decimal, hex_word, trim_ws
 from tracefold.functions.tokens import split_cell
 
 LABEL_COLUMNS = ("trace_id", "label", "taxonomy", "src_ip", "dst_ip", "src_port", "dst_port",
@@ -44,8 +44,8 @@ def _minutes(start, end):
     return F.sequence(F.floor(start / 60).cast("long"), F.floor(end / 60).cast("long"))
 
 
-def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
-    """Frames and bytes of the stored frames each labelled anomaly describes.
+def matched_frames(labels: DataFrame, packets: DataFrame) -> DataFrame:
+    """(anomaly_id, trace_id, frame attributes) for every stored frame an anomaly describes.
 
     Each anomaly joins frames on an equality key: the trace, its most selective
     non-NULL field (source address, destination address, source port,
@@ -91,6 +91,8 @@ def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
         dec_ports("tcp_dstport", "udp_dstport").alias("dports"),
         F.coalesce(F.aggregate(split_cell("frame_len"), F.lit(0.0),
                                lambda acc, t: acc + F.coalesce(decimal_value(t), F.lit(0.0))), F.lit(0.0)).alias("b"),
+        decimal_value(F.get(split_cell("ip_proto"), 0)).alias("proto"),
+        hex_word("tcp_flags").alias("w"),
     ).where(F.col("minute").isNotNull())
     keys = F.concat(
         F.transform("srcs", lambda v: F.struct(F.lit("s").alias("kind"), v.alias("value"))),
@@ -107,7 +109,12 @@ def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
     ok = ok & (F.col("dst_ip").isNull() | F.array_contains("dsts", F.col("dst_ip")))
     ok = ok & (F.col("src_port").isNull() | F.array_contains("sports", F.col("src_port").cast("double").cast("string")))
     ok = ok & (F.col("dst_port").isNull() | F.array_contains("dports", F.col("dst_port").cast("double").cast("string")))
-    matched = pairs.where(ok).groupBy("anomaly_id").agg(
+    return pairs.where(ok).drop("kind", "value", "minute", "us0", "us1")
+
+
+def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
+    """Frames and bytes of the stored frames each labelled anomaly describes."""
+    matched = matched_frames(labels, packets).groupBy("anomaly_id").agg(
         F.count(F.lit(1)).cast("long").alias("frames"), F.sum("b").alias("bytes"))
     stored = packets.select("trace_id").distinct()
     ids = labels.select("anomaly_id", "trace_id").join(stored, "trace_id", "left_semi")

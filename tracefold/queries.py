@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracefold.operators import anomalies, approx, decoding, detection, features, graph, ledger, profile, reports
+from tracefold.operators import (
+    anomalies,
+    approx,
+    decoding,
+    detection,
+    features,
+    graph,
+    ledger,
+    models,
+    profile,
+    reports,
+)
 from tracefold.sources import landing
 from tracefold.sources.tables import packets, read_table, scan_day_range as _scan_day_range
 
@@ -224,3 +235,20 @@ def heavy_hitter_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_trace_volume(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sampled_trace_volume(packets(spark, folder))
+
+
+# ---- models
+def trace_anomaly_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.trace_anomaly_classifier(packets(spark, folder), _t(spark, folder, "anomaly_labels"))
+
+
+def trace_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.trace_clusters(packets(spark, folder))
+
+
+def feature_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.feature_outlier_model(packets(spark, folder))
+
+
+def anomaly_taxonomy_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.anomaly_taxonomy_classifier(_t(spark, folder, "anomaly_labels"), packets(spark, folder))
