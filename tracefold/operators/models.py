@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,28 +124,34 @@ def trace_clusters(packets: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
                       F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("distance"))
 
 
-def feature_outlier_model(packets: DataFrame, components: int = 5, share: float = 0.05) -> DataFrame:
-    """(trace_id, trace_day, score, outlier): distance of each trace from the main feature subspace.
+def feature_outlier_model(packets: DataFrame, share: float = 0.05, cap: float = 100.0) -> DataFrame:
+    """(trace_id, trace_day, score, outlier): how far each trace's features lie from the typical trace.
 
-    Standardized feature rows are projected on their first principal
-    components; the score is the squared length left outside that subspace
-    (reconstruction error). The ``share`` of traces with the highest scores is
-    flagged.
+    The model is a robust location and scale per model input, fitted over all
+    traces: the median and the median absolute deviation (scaled by 1.4826;
+    the standard deviation when that is 0). A trace's score is the root mean
+    of its squared robust z-scores, each capped at ``cap`` so one broken field
+    cannot dominate. The ``share`` of traces with the highest scores is
+    flagged. Inputs with no spread carry no information and are skipped.
     """
-    feats = trace_features(packets)
-    wide, prep = _assembled(feats)
-    dims = len(feature_vector_columns(feats)[1])
-    k = max(1, min(components, dims))
-    model = Pipeline(stages=[*prep.getStages(), PCA(k=k, inputCol="x", outputCol="pc")]).fit(wide)
-
-    def sq(col: str) -> Column:
-        return F.aggregate(vector_to_array(col), F.lit(0.0), lambda acc, v: acc + v * v)
-
-    scored = model.transform(wide).select("trace_id", "trace_day",
-                                          F.greatest(sq("x") - sq("pc"), F.lit(0.0)).alias("score"))
-    cut = scored.approxQuantile("score", [1.0 - share], 0.0)
+    wide, names = feature_vector_columns(trace_features(packets))
+    wide = wide.checkpoint()
+    long = wide.select("trace_id", "trace_day", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("input"), F.col(n).cast("double").alias("v")) for n in names])))
+    centre = long.groupBy("input").agg(F.percentile("v", 0.5).alias("med"), F.stddev_pop("v").alias("sd"))
+    dev = long.join(centre, "input")
+    spread = dev.groupBy("input").agg(F.percentile(F.abs(F.col("v") - F.col("med")), 0.5).alias("mad"))
+    fitted = centre.join(spread, "input").select(
+        "input", "med",
+        F.when(F.col("mad") > 0, F.col("mad") * 1.4826).when(F.col("sd") > 0, F.col("sd")).alias("scale"))
+    z2 = F.least(F.pow((F.col("v") - F.col("med")) / F.col("scale"), 2), F.lit(cap))
+    scored = (long.join(fitted.where(F.col("scale").isNotNull()), "input")
+              .groupBy("trace_id", "trace_day").agg(F.sqrt(F.avg(z2)).alias("score")))
+    every = wide.select("trace_id", "trace_day").join(scored, ["trace_id", "trace_day"], "left").select(
+        "trace_id", "trace_day", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")).checkpoint()
+    cut = every.approxQuantile("score", [1.0 - share], 0.0)
     threshold = cut[0] if cut else float("inf")
-    return scored.withColumn("outlier", F.col("score") >= F.lit(threshold))
+    return every.withColumn("outlier", F.col("score") >= F.lit(threshold))
 
 
 def anomaly_profiles(labels: DataFrame, packets: DataFrame) -> DataFrame:
