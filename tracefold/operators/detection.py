@@ -64,7 +64,7 @@ OUTLIER_METRICS = ("vol", "num_pkts", "frac_tcp_pkts", "frac_udp_pkts", "frac_ic
 
 def outlier_metrics(packets: DataFrame) -> DataFrame:
     """The six per-trace metrics screened for outliers, from one frequency plan."""
-    wide = per_field(packets, ["frame_len", "ip_proto", "tcp_flags_syn"], packets_count=True)
+    wide = per_field(packets, ["frame_len", "ip_proto", "tcp_flags_syn"], packets_count=True, windows=False)
     pkts = "coalesce(`__pkt`.n, 0)"
 
     def ratio(num: str, den: str) -> str:

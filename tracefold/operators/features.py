@@ -34,7 +34,7 @@ def is_field(name: str) -> Column:
 
 
 def per_field(packets: DataFrame, fields: Sequence[str], *, packets_count: bool = False,
-              day: bool = False, keep_null_cells: bool = True) -> DataFrame:
+              day: bool = False, keep_null_cells: bool = True, windows: bool = True) -> DataFrame:
     """One row per trace: trace_id plus one summary struct column per field.
 
     Summaries are computed per (trace, field) with field-independent
@@ -42,7 +42,7 @@ def per_field(packets: DataFrame, fields: Sequence[str], *, packets_count: bool
     field, which keeps both the plan and the per-row work small.
     """
     w, fs = value_frequencies(packets, fields, ("trace_id",), keep_null_cells=keep_null_cells,
-                              with_packet_count=packets_count, with_day=day)
+                              with_packet_count=packets_count, with_day=day, windows=windows)
     summ = S.field_summaries(w, fs).selectExpr(
         "trace_id", "fid", "day",
         "named_struct({}) AS s".format(", ".join(
@@ -152,28 +152,28 @@ def conform_features(df: DataFrame) -> DataFrame:
 
 def trace_volume(packets: DataFrame) -> DataFrame:
     """Bytes (sum of frame_len tokens) and packets (numeric whole frame_len cells) per trace."""
-    return per_field(packets, ["frame_len"], packets_count=True).selectExpr("trace_id", *_volume_cols())
+    return per_field(packets, ["frame_len"], packets_count=True, windows=False).selectExpr("trace_id", *_volume_cols())
 
 
 def protocol_mix(packets: DataFrame) -> DataFrame:
     """ICMP, TCP, UDP and GRE token counts per trace and their shares of the packet count."""
-    return per_field(packets, ["ip_proto"], packets_count=True).selectExpr("trace_id", *_protocol_cols())
+    return per_field(packets, ["ip_proto"], packets_count=True, windows=False).selectExpr("trace_id", *_protocol_cols())
 
 
 def ip_version_shares(packets: DataFrame) -> DataFrame:
     """Shares of version tokens '4' and '6', empty tokens in the denominator."""
-    return per_field(packets, ["ip_version"]).selectExpr("trace_id", *_version_cols())
+    return per_field(packets, ["ip_version"], windows=False).selectExpr("trace_id", *_version_cols())
 
 
 def tcp_flag_shares(packets: DataFrame) -> DataFrame:
     """Set bits of each TCP flag over the trace's TCP protocol token count."""
-    return per_field(packets, ["ip_proto", *FLAG_FIELDS]).selectExpr("trace_id", *_flag_cols())
+    return per_field(packets, ["ip_proto", *FLAG_FIELDS], windows=False).selectExpr("trace_id", *_flag_cols())
 
 
 def distinct_counts(packets: DataFrame) -> DataFrame:
     """Distinct protocols, ports, flag words and raw address texts per trace."""
     order = ["ip_proto", *PORT_FIELDS, *ADDRESS_FIELDS, "tcp_flags"]
-    return per_field(packets, DISTINCT_FIELDS).selectExpr("trace_id", *_distinct_cols(order))
+    return per_field(packets, DISTINCT_FIELDS, windows=False).selectExpr("trace_id", *_distinct_cols(order))
 
 
 def _long_form(wide: DataFrame, fields: Sequence[str], value_cols: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -196,7 +196,7 @@ def most_used_ports(packets: DataFrame) -> DataFrame:
 
 def most_used_addresses(packets: DataFrame) -> DataFrame:
     """Most frequent decoded source and destination address and its share."""
-    wide = per_field(packets, ADDRESS_FIELDS)
+    wide = per_field(packets, ADDRESS_FIELDS, windows=False)
     cols = []
     for f in ADDRESS_FIELDS:
         cols += _address_mode_cols(f, "address_{f}", "share_{f}")

@@ -17,8 +17,9 @@ Decoded rows come in three kinds:
 
 ``pkey`` (the window partition key) is NULL for numeric rows, so one window
 partition holds one (trace, field) distribution, whose size is bounded by the
-field's value domain. Text and address rows get a partition of their own, so
-a trace with millions of addresses is spread over all tasks instead of one.
+field's value domain. Text and address rows need no window results; their
+``pkey`` is a hash bucket of the value, so a trace with millions of addresses
+is spread over all tasks instead of one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ from tracefold.schema import ADDRESS_FIELDS, ANALYZED_FIELDS, HEX_FIELDS, TEXT_F
 
 NUMERIC, TEXT, ADDRESS = 0, 1, 2
 
+# Hash buckets that spread the text and address rows of one (trace, field).
+SPREAD_BUCKETS = 4096
+
 # Pseudo-fields added by the feature plan.
 PACKET_FIELD = "__pkt"   # the unsplit frame_len cell: numeric means one packet
 DAY_FIELD = "__day"      # the stored capture day
@@ -106,11 +110,7 @@ def decoded_counts(raw: DataFrame, fs: FieldSet, by: Sequence[str] = ("trace_id"
     the window partition key described in the module docstring.
     """
     dec = raw.select(*by, "fid", "cnt", F.inline(_variants(fs, F.col("token"))))
-    pkey = (
-        F.when(F.col("kind") == NUMERIC, F.lit(None).cast("string"))
-        .when(F.col("kind") == TEXT, F.concat(F.lit("t"), F.col("key")))
-        .otherwise(F.concat(F.lit("a"), F.col("num").cast("long").cast("string")))
-    )
+    pkey = F.when(F.col("kind") != NUMERIC, F.pmod(F.xxhash64("key", "num"), F.lit(SPREAD_BUCKETS)))
     dec = dec.withColumn("pkey", pkey)
     # One exchange serves both the merge below and the window that follows.
     dec = dec.repartition(*by, "fid", "pkey")
@@ -139,6 +139,12 @@ def with_distribution_windows(dec: DataFrame, by: Sequence[str] = ("trace_id",))
     ).withColumn("wmean", F.col("wsum") / F.col("wn"))
 
 
+def without_windows(dec: DataFrame) -> DataFrame:
+    """The window columns as NULLs, for summaries that need no distribution order."""
+    return dec.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                             (("wn", "long"), ("wsum", "double"), ("wmax", "long"), ("cum", "long"), ("wmean", "double"))])
+
+
 def value_frequencies(
     packets: DataFrame,
     fields: Sequence[str],
@@ -147,11 +153,17 @@ def value_frequencies(
     keep_null_cells: bool = True,
     with_packet_count: bool = False,
     with_day: bool = False,
+    windows: bool = True,
 ) -> tuple[DataFrame, FieldSet]:
-    """Windowed frequency table of the given fields (see module docstring)."""
+    """Frequency table of the given fields (see module docstring).
+
+    With ``windows=False`` the distribution columns are NULL and no window is
+    planned: counts, sums, shares and distinct counts do not need them.
+    """
     raw, fs = raw_token_counts(packets, fields, by, keep_null_cells=keep_null_cells,
                                with_packet_count=with_packet_count, with_day=with_day)
-    return with_distribution_windows(decoded_counts(raw, fs, by), by), fs
+    dec = decoded_counts(raw, fs, by)
+    return (with_distribution_windows(dec, by) if windows else without_windows(dec)), fs
 
 
 def numeric_token(field: Column, token: Column) -> Column:

@@ -37,7 +37,10 @@ def make_dirs(spark: SparkSession, path: str) -> bool:
 
 
 def _partitioned_overwrite(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite")
+    # Rebalance by the partition keys: adaptive execution splits a hot trace
+    # over several writers and merges small traces, so files stay near the
+    # advisory partition size instead of one file per task and trace.
+    (df.hint("rebalance", "trace_day", "trace_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("trace_day", "trace_id")
      .parquet(path))
