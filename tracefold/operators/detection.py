@@ -59,6 +59,31 @@ def syn_flood_targets(packets: DataFrame, min_syns: int = 100) -> DataFrame:
     return out.where((F.col("syns") >= min_syns) & (F.col("answers") * 10 < F.col("syns")))
 
 
+def icmp_sweep_sources(packets: DataFrame, min_targets: int = 50) -> DataFrame:
+    """Sources sending ICMP to more than ``min_targets`` distinct destinations in a trace."""
+    icmp = packets.where(F.col("ip_proto") == "1")
+    combos = icmp.groupBy("trace_id", "ip_src", "ip_dst").agg(F.count(F.lit(1)).alias("cnt"))
+    dec = combos.select("trace_id", trim_ws("ip_src").alias("src"), trim_ws("ip_dst").alias("dst"), "cnt")
+    out = dec.where(F.col("src").isNotNull()).groupBy("trace_id", "src").agg(
+        F.sum("cnt").cast("long").alias("frames"),
+        F.count_distinct("dst").cast("long").alias("targets"),
+    )
+    return out.where(F.col("targets") > min_targets)
+
+
+def dns_flood_targets(packets: DataFrame, min_queries: int = 100) -> DataFrame:
+    """Destinations receiving at least ``min_queries`` UDP frames to port 53 in a trace."""
+    udp = packets.where(F.col("ip_proto") == "17")
+    combos = udp.groupBy("trace_id", "ip_src", "ip_dst", "udp_dstport").agg(F.count(F.lit(1)).alias("cnt"))
+    dec = combos.where(decimal_value("udp_dstport") == 53).select(
+        "trace_id", trim_ws("ip_src").alias("src"), trim_ws("ip_dst").alias("dst"), "cnt")
+    out = dec.where(F.col("dst").isNotNull()).groupBy("trace_id", "dst").agg(
+        F.sum("cnt").cast("long").alias("queries"),
+        F.count_distinct("src").cast("long").alias("sources"),
+    )
+    return out.where(F.col("queries") >= min_queries)
+
+
 OUTLIER_METRICS = ("vol", "num_pkts", "frac_tcp_pkts", "frac_udp_pkts", "frac_icmp_pkts", "frac_tcp_flags_syn")
 
 
@@ -125,3 +150,15 @@ st AS (SELECT metric, avg(value) AS mean, stddev_pop(value) AS sd FROM k GROUP B
 SELECT trace_id, metric, value, (value - mean) / sd AS z FROM k JOIN st USING (metric)
 WHERE sd > 0 AND abs((value - mean) / sd) > 3
 """
+
+ICMP_SWEEP_SOURCES_SQL = f"""
+SELECT trace_id, {R.trim_ws('ip_src')} AS src, count(*) AS frames, count(DISTINCT {R.trim_ws('ip_dst')}) AS targets
+FROM packets WHERE ip_proto = '1' AND ip_src IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT {R.trim_ws('ip_dst')}) > 50
+"""
+
+DNS_FLOOD_TARGETS_SQL = f"""
+SELECT trace_id, {R.trim_ws('ip_dst')} AS dst, count(*) AS queries, count(DISTINCT {R.trim_ws('ip_src')}) AS sources
+FROM packets WHERE ip_proto = '17' AND {R.dec('udp_dstport')} = 53 AND ip_dst IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 100
+"""

@@ -45,6 +45,8 @@ ORACLE_SQL: dict[str, str] = {
     "port_scan_sources": detection.PORT_SCAN_SOURCES_SQL,
     "syn_flood_targets": detection.SYN_FLOOD_TARGETS_SQL,
     "feature_outliers": detection.FEATURE_OUTLIERS_SQL,
+    "icmp_sweep_sources": detection.ICMP_SWEEP_SOURCES_SQL,
+    "dns_flood_targets": detection.DNS_FLOOD_TARGETS_SQL,
     "dedupe_anomaly_labels": anomalies.DEDUPE_ANOMALY_LABELS_SQL,
     "anomaly_label_summary": anomalies.ANOMALY_LABEL_SUMMARY_SQL,
     "anomaly_packet_match": anomalies.ANOMALY_PACKET_MATCH_SQL,

@@ -163,6 +163,14 @@ def syn_flood_targets(spark: SparkSession, folder: str, min_syns: int = 100) ->
     return detection.syn_flood_targets(packets(spark, folder), min_syns)
 
 
+def icmp_sweep_sources(spark: SparkSession, folder: str, min_targets: int = 50) -> DataFrame:
+    return detection.icmp_sweep_sources(packets(spark, folder), min_targets)
+
+
+def dns_flood_targets(spark: SparkSession, folder: str, min_queries: int = 100) -> DataFrame:
+    return detection.dns_flood_targets(packets(spark, folder), min_queries)
+
+
 def feature_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return detection.feature_outliers(packets(spark, folder))
 
