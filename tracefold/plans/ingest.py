@@ -51,7 +51,7 @@ def plan_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths
     if not store.path_exists(spark, plan_path):
         verdicts = _capture_verdicts(listing, lines)
         if pending_only:
-            stored = store.read_store(spark, paths.store).select("trace_id")
+            stored = store.read_store(spark, paths.store).select("trace_id").distinct()
             verdicts = verdicts.join(stored, "trace_id", "left_anti")
         verdicts.write.mode("overwrite").parquet(plan_path)
     return spark.read.parquet(plan_path)

@@ -90,7 +90,8 @@ def validate_traces(listing: DataFrame, lines: DataFrame) -> DataFrame:
 def pending_traces(listing: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Landed captures whose name equals no stored trace id (exact comparison)."""
     caps = landed_captures(listing)
-    return caps.join(stored_ids.select("trace_id"), "trace_id", "left_anti").select(
+    # Distinct first: one row per trace and task reaches the join, not one per packet.
+    return caps.join(stored_ids.select("trace_id").distinct(), "trace_id", "left_anti").select(
         "trace_id", "trace_day", "size_bytes")
 
 
