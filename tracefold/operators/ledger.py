@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.operators.ranking import global_position
+
 
 def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     """Per (trace_id, stage): the latest status ('ok' wins ties), attempts and failures."""
@@ -56,10 +58,7 @@ def pending_feature_traces(packets: DataFrame, ledger: DataFrame) -> DataFrame:
     last_fail = (ledger.where((F.col("stage") == "features") & (F.col("status") == "failed"))
                  .groupBy("trace_id").agg(F.max("logged_at").alias("last_failure")))
     out = pending.join(last_fail, "trace_id", "left")
-    # One row per trace: numbering them needs them in one ordered sequence.
-    order = Window.orderBy(F.col("trace_id").asc())
-    return out.select("trace_id", "trace_day", "rows", "last_failure",
-                      F.row_number().over(order).cast("int").alias("position"))
+    return global_position(out, "trace_id").select("trace_id", "trace_day", "rows", "last_failure", "position")
 
 
 # ---------------------------------------------------------------- reference SQL

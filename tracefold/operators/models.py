@@ -129,7 +129,8 @@ def feature_outlier_model(packets: DataFrame, share: float = 0.05, cap: float =
 
     The model is a robust location and scale per model input, fitted over all
     traces: the median and the median absolute deviation (scaled by 1.4826;
-    the standard deviation when that is 0). A trace's score is the root mean
+    the standard deviation when that is 0), both from quantile sketches with
+    rank error 1/10000. A trace's score is the root mean
     of its squared robust z-scores, each capped at ``cap`` so one broken field
     cannot dominate. The ``share`` of traces with the highest scores is
     flagged. Inputs with no spread carry no information and are skipped.
@@ -138,9 +139,11 @@ def feature_outlier_model(packets: DataFrame, share: float = 0.05, cap: float =
     wide = wide.checkpoint()
     long = wide.select("trace_id", "trace_day", F.inline(F.array(*[
         F.struct(F.lit(n).alias("input"), F.col(n).cast("double").alias("v")) for n in names])))
-    centre = long.groupBy("input").agg(F.percentile("v", 0.5).alias("med"), F.stddev_pop("v").alias("sd"))
+    # Medians from mergeable quantile sketches: one bounded summary per input, whatever the trace count.
+    centre = long.groupBy("input").agg(F.percentile_approx("v", 0.5, 10000).alias("med"),
+                                       F.stddev_pop("v").alias("sd"))
     dev = long.join(centre, "input")
-    spread = dev.groupBy("input").agg(F.percentile(F.abs(F.col("v") - F.col("med")), 0.5).alias("mad"))
+    spread = dev.groupBy("input").agg(F.percentile_approx(F.abs(F.col("v") - F.col("med")), 0.5, 10000).alias("mad"))
     fitted = centre.join(spread, "input").select(
         "input", "med",
         F.when(F.col("mad") > 0, F.col("mad") * 1.4826).when(F.col("sd") > 0, F.col("sd")).alias("scale"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.operators.features import trace_features
 from tracefold.operators.ledger import finished_traces
+from tracefold.operators.ranking import global_position
 from tracefold.session import join_path
 from tracefold.sources import store
 
@@ -41,10 +42,8 @@ def plan_extract(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
     plan_path = join_path(paths.state, "plan")
     if not store.path_exists(spark, plan_path):
         todo = unfinished_traces(store.read_store(spark, paths.store), store.read_ledger(spark, paths.ledger))
-        # One row per trace: numbering needs all of them in one ordered sequence.
-        ordered = todo.select("trace_id", "trace_day",
-                              F.row_number().over(Window.orderBy("trace_id")).cast("int").alias("position"))
-        ordered.write.mode("overwrite").parquet(plan_path)
+        global_position(todo, "trace_id").select("trace_id", "trace_day", "position").write.mode(
+            "overwrite").parquet(plan_path)
     return spark.read.parquet(plan_path)
 
 
