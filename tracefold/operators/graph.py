@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions.decode import ipv4_value
+from tracefold.session import shared_dir
 
 
 def frame_edges(packets: DataFrame) -> DataFrame:
@@ -45,6 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     converge in a logarithmic number of rounds; each round is two grouped
     minimums and two joins on the node key.
     """
+    shared_dir(edges.sparkSession)
     nodes = _nodes(edges)
     e = (edges.where(F.col("src") != F.col("dst"))
          .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
@@ -94,6 +96,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
     keeps the plan of the next round as small as the first, and reads them
     back with one aggregate for the convergence test and the dangling mass.
     """
+    shared_dir(edges.sparkSession)
     nodes = _nodes(edges).checkpoint()
     n = nodes.count()
     links = edges.where(F.col("src") != F.col("dst"))
@@ -127,6 +130,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
 
 def host_rank(packets: DataFrame) -> DataFrame:
     """(address, score, out_frames, in_frames) by PageRank over the frame graph."""
+    shared_dir(packets.sparkSession)
     edges = frame_edges(packets).checkpoint()
     scores = pagerank(edges)
     links = edges.where(F.col("src") != F.col("dst"))

@@ -22,6 +22,7 @@ from tracefold.functions.decode import is_syn
 from tracefold.operators.anomalies import dedupe_anomaly_labels, matched_frames
 from tracefold.operators.features import trace_features
 from tracefold.schema import FEATURE_FIELDS
+from tracefold.session import shared_dir
 
 ATTACK_TAXONOMIES = ("syn_flood", "port_scan", "net_scan_icmp", "dns_flood")
 ATTACK_LABELS = ("anomalous", "suspicious")
@@ -60,6 +61,7 @@ def _assembled(features: DataFrame) -> tuple[DataFrame, Pipeline]:
     read one small row per trace instead of recomputing the feature plan.
     """
     wide, names = feature_vector_columns(features)
+    shared_dir(features.sparkSession)
     wide = wide.checkpoint()
     prep = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw", handleInvalid="keep"),
@@ -136,6 +138,7 @@ def feature_outlier_model(packets: DataFrame, share: float = 0.05, cap: float =
     flagged. Inputs with no spread carry no information and are skipped.
     """
     wide, names = feature_vector_columns(trace_features(packets))
+    shared_dir(packets.sparkSession)
     wide = wide.checkpoint()
     long = wide.select("trace_id", "trace_day", F.inline(F.array(*[
         F.struct(F.lit(n).alias("input"), F.col(n).cast("double").alias("v")) for n in names])))
@@ -200,6 +203,7 @@ def anomaly_taxonomy_classifier(labels: DataFrame, packets: DataFrame, held_out_
     ``held_out_from`` and applied to all of them.
     """
     prof = anomaly_profiles(labels, packets)
+    shared_dir(packets.sparkSession)
     prof = prof.withColumn("held_out", F.substring("trace_id", 1, 8) >= F.lit(held_out_from)).checkpoint()
     for c in ("frames", "bytes", "dsts", "dports", "srcs", "span"):
         prof = prof.withColumn(c, F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))

@@ -1,9 +1,9 @@
 """Session helpers.
 
-Jobs that write (stores, ledgers, side tables, checkpoints) place their files
+Jobs that write scratch data (checkpoints, run folders) place their files
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
-shared storage on a cluster. A local session without that setting gets a
-fresh temporary folder, which is only suitable for single-machine runs.
+shared storage on a cluster. Only a local-mode session without that setting
+gets a fresh temporary folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -33,12 +33,18 @@ def local_session(cores: int = 8, app: str = "tracefold", memory: str = "8g") ->
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared work folder: the session's checkpoint folder, set if missing."""
+    """The shared work folder: the session's checkpoint folder.
+
+    Read from the session; when it is unset, ``spark.checkpoint.dir`` from the
+    configuration is applied, and only in local mode a temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
             current = tempfile.mkdtemp(prefix="tracefold-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
