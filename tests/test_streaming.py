@@ -57,3 +57,28 @@ def test_top_sources_windows(spark, scratch):
     # The window starting at minute 0 covers minutes 0..4: 10.0.0.1 three times, 10.0.0.2 twice.
     assert sorted(by_window[0]) == [(1, "10.0.0.1", 3), (2, "10.0.0.2", 2), (3, "10.0.0.3", 1)]
     assert sorted(by_window[-240]) == [(1, "10.0.0.1", 1)]
+
+
+def test_features_emitted_once_capture_is_complete(spark, scratch):
+    from tracefold.operators.features import trace_features
+    from tracefold.sources import store
+    from tracefold.sources.landing import parsed_packets
+
+    good = [("201701011400.txt", i + 1, line) for i, line in enumerate(GOOD)]
+    bad = [("201701011415.txt", 1, GOOD[0]), ("201701011415.txt", 2, "\t".join(["x"] * 3))]
+    rows = good + bad
+    listing = spark.createDataFrame(
+        [(name, sum(len(r[2]) + 1 for r in rows if r[0] == name), dt.datetime(2017, 1, 1)) for name in
+         ("201701011400.txt", "201701011415.txt")], "file_name string, size_bytes long, modified_at timestamp")
+    source, work = join_path(scratch, "src"), join_path(scratch, "work")
+    feats, ckpt = join_path(scratch, "features"), join_path(scratch, "ckpt")
+    first, second = good[:4] + bad, good[4:]
+    lines_df(spark, first).write.mode("append").parquet(source)
+    S.stream_trace_features(spark, source, listing, work, feats, ckpt)
+    assert store.read_features(spark, feats).count() == 0  # the good capture is not complete yet
+    lines_df(spark, second).write.mode("append").parquet(source)
+    S.stream_trace_features(spark, source, listing, work, feats, ckpt)
+    got = store.read_features(spark, feats).collect()
+    want = trace_features(parsed_packets(lines_df(spark, good))).collect()
+    assert [r["trace_id"] for r in got] == ["201701011400.txt"]
+    assert got[0].asDict() == want[0].asDict()

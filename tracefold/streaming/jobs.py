@@ -246,7 +246,8 @@ def stream_trace_features(spark: SparkSession, source: str, listing: DataFrame,
     sizes_of = landed_captures(listing).select(F.col("trace_id").alias("file_name"), "size_bytes")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_name", "line_no", "line").write.mode("overwrite").parquet(
+        # Staged by file name, so reading a completed capture prunes to its own folders.
+        batch.select("file_name", "line_no", "line").write.mode("overwrite").partitionBy("file_name").parquet(
             join_path(stage, f"batch={batch_id}"))
         (batch.groupBy("file_name").agg(F.sum(F.length("line") + 1).cast("long").alias("bytes"),
                                         F.count(F.when(F.size(line_cells(F.col("line"))) != CELL_COUNT, 1))
