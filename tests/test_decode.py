@@ -12,6 +12,9 @@ def one_col(spark, values, expr):
     return [r[0] for r in df.select(expr(F.col("t"))).collect()]
 
 
+# The token lists below are made up for the test, broken spellings included.
+
+
 def test_decimal_tokens(spark):
     vals = ["80", " 80 ", "80.0", "1e3", "-2.5", "", "abc", "NaN", "Infinity", "1e999", "0x10", "80d", None, "6\r"]
     assert one_col(spark, vals, decimal_value) == [

@@ -136,6 +136,7 @@ def test_multi_valued_length(spark):
 
 
 def test_hex_spellings_and_bad_tokens(spark):
+    # Edits made up for the test: three hex spellings of one word, and broken tokens.
     spellings = {0: "0x12", 1: "12", 2: "0x00000012"}
 
     def ed(i, c):
@@ -154,6 +155,7 @@ def test_hex_spellings_and_bad_tokens(spark):
 
 
 def test_address_range(spark):
+    # Address edge cases made up for the test.
     addrs = {0: "0.0.0.0", 1: "255.255.255.255", 2: "1.2.3", 4: "300.1.1.1", 5: "::1"}
 
     def ed(i, c):

@@ -18,6 +18,8 @@ from tracefold.sources.landing import parsed_packets
 GOOD = [line.replace("|", "\t") for line in GOLDEN_LINES.splitlines()]
 T0 = dt.datetime(2017, 1, 1, 15, 0, tzinfo=dt.timezone.utc)
 
+# A landing folder made up for the test: good, ragged, empty, blank-line and
+# partial captures, names with spaces and suffixes, and a re-export.
 FILES = {
     "201701011400.txt": GOOD,
     "201701011415 (copy).txt": GOOD[:4],
