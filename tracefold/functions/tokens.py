@@ -18,6 +18,11 @@ def split_cell(c) -> Column:
     return F.split(F.col(c) if isinstance(c, str) else c, ",", -1)
 
 
+def whole_cell(c) -> Column:
+    """A cell as a single token (NULL stays NULL), typed like ``split_cell``."""
+    return F.split(F.col(c) if isinstance(c, str) else c, "(?!)", -1)
+
+
 def field_cells(fields: Iterable[str], extra: Sequence[tuple[str, Column]] = (), *, coded: bool = False) -> Column:
     """Array of (field, tokens) structs, one per field, for a single generator.
 
@@ -50,8 +55,14 @@ def explode_fields(
     ``fields + extra``.
     """
     fields = list(fields)
-    base = df.select(*keys, F.inline(field_cells(fields, extra, coded=coded)))
     fcol = "fid" if coded else "field"
+    if coded:
+        # stack() emits (fid, tokens) rows without building an array of structs first.
+        cols = [(f, split_cell(f)) for f in fields] + list(extra)
+        args = [c for i, (_, expr) in enumerate(cols) for c in (F.lit(i).cast("tinyint"), expr)]
+        base = df.select(*keys, F.stack(F.lit(len(cols)), *args).alias("fid", "tokens"))
+    else:
+        base = df.select(*keys, F.inline(field_cells(fields, extra, coded=coded)))
     tokens = F.col("tokens")
     if keep_null_cells:
         tokens = F.coalesce(tokens, F.array(F.lit(None).cast("string")))

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.decode import decimal_value, hex_word, ipv4_value
-from tracefold.functions.tokens import explode_fields
+from tracefold.functions.tokens import explode_fields, whole_cell
 from tracefold.schema import ADDRESS_FIELDS, ANALYZED_FIELDS, HEX_FIELDS, TEXT_FIELDS
 
 NUMERIC, TEXT, ADDRESS = 0, 1, 2
@@ -77,9 +77,9 @@ def raw_token_counts(
     """Frequency of every raw token text: (by..., fid, token, cnt), and the field codes."""
     extra = []
     if with_packet_count:
-        extra.append((PACKET_FIELD, F.array(F.col("frame_len"))))
+        extra.append((PACKET_FIELD, whole_cell("frame_len")))
     if with_day:
-        extra.append((DAY_FIELD, F.array(F.col("trace_day"))))
+        extra.append((DAY_FIELD, whole_cell("trace_day")))
     fs = FieldSet(tuple(fields) + tuple(name for name, _ in extra))
     tokens = explode_fields(packets, fields, by, keep_null_cells=keep_null_cells, extra=extra, coded=True)
     return tokens.groupBy(*by, "fid", "token").agg(F.count(F.lit(1)).alias("cnt")), fs

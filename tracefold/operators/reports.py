@@ -25,7 +25,7 @@ from tracefold.functions.decode import (
     minute_bin,
     trim_ws,
 )
-from tracefold.functions.tokens import explode_fields, split_cell
+from tracefold.functions.tokens import explode_fields, split_cell, whole_cell
 from tracefold.operators.frequency import decoded_token_counts
 from tracefold.schema import KEY_COLUMNS, EXPORT_FIELDS
 
@@ -72,7 +72,7 @@ def daily_traffic_summary(packets: DataFrame) -> DataFrame:
     extra = [
         (ROW_FIELD, F.array(F.lit("1"))),
         (V6_FIELD, v6),
-        (PKT_FIELD, F.array(F.col("frame_len"))),
+        (PKT_FIELD, whole_cell("frame_len")),
     ]
     dec = decoded_token_counts(packets, ["frame_len", "ip_proto"], ("trace_day", "trace_id"), extra)
     field, num, cnt = F.col("field"), F.col("num"), F.col("cnt")
