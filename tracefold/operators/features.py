@@ -294,3 +294,48 @@ SELECT g.trace_id, g.field, r.a AS address, CASE WHEN r.a IS NOT NULL THEN r.c /
 FROM g LEFT JOIN r ON g.trace_id = r.trace_id AND g.field = r.field AND r.rk = 1
 LEFT JOIN n ON g.trace_id = n.trace_id AND g.field = n.field
 """
+
+
+def _trace_features_sql() -> str:
+    """The 117-column row composed from the per-field statements above and in profile.py."""
+    from tracefold.operators import profile
+
+    ctes = {
+        "v": TRACE_VOLUME_SQL, "p": PROTOCOL_MIX_SQL, "iv": IP_VERSION_SHARES_SQL, "fl": TCP_FLAG_SHARES_SQL,
+        "dc": DISTINCT_COUNTS_SQL, "mp": MOST_USED_PORTS_SQL, "ma": MOST_USED_ADDRESSES_SQL,
+        "m": profile.FIELD_MOMENTS_SQL, "pc": profile.FIELD_PERCENTILES_SQL, "e": profile.FIELD_ENTROPY_SQL,
+    }
+    parts = [f"{name} AS ({sql})" for name, sql in ctes.items()]
+    parts.append("pl AS (SELECT trace_id, field, CASE WHEN count(value) > 0 THEN list(value ORDER BY pct) END "
+                 "AS percentiles FROM pc GROUP BY trace_id, field)")
+    parts.append("prof AS (SELECT m.*, pl.percentiles, e.entropy FROM m JOIN pl USING (trace_id, field) "
+                 "JOIN e USING (trace_id, field))")
+    parts.append("day AS (SELECT trace_id, min(trace_day) AS trace_day FROM packets GROUP BY trace_id)")
+    joins, cols = [], ["day.trace_id", "day.trace_day", "v.vol", "v.num_pkts"]
+    for i, f in enumerate(PROFILED_FIELDS):
+        a = f"f{i}"
+        joins.append(f"JOIN (SELECT * FROM prof WHERE field = '{f}') {a} ON {a}.trace_id = day.trace_id")
+        cols += [f"{a}.min_value AS min_{f}", f"{a}.max_value AS max_{f}", f"{a}.avg_value AS avg_{f}",
+                 f"{a}.var_value AS var_{f}", f"{a}.stdev_value AS stdev_{f}",
+                 f"{a}.percentiles AS percentiles_{f}", f"{a}.entropy AS entropy_{f}"]
+    cols += ["iv.frac_ipv4", "iv.frac_ipv6"]
+    cols += [f"dc.num_{f}" for f in DISTINCT_FIELDS]
+    for i, f in enumerate(PORT_FIELDS):
+        a = f"u{i}"
+        joins.append(f"JOIN (SELECT * FROM mp WHERE field = '{f}') {a} ON {a}.trace_id = day.trace_id")
+        cols += [f"{a}.port AS most_used_{f}", f"{a}.share AS frac_most_used_{f}"]
+    for i, f in enumerate(ADDRESS_FIELDS):
+        a = f"w{i}"
+        joins.append(f"JOIN (SELECT * FROM ma WHERE field = '{f}') {a} ON {a}.trace_id = day.trace_id")
+        cols += [f"{a}.address AS most_used_{f}", f"{a}.share AS frac_most_used_{f}"]
+    cols += [f"fl.frac_{f}" for f in FLAG_FIELDS]
+    for name, _ in PROTOCOLS:
+        cols += [f"p.num_{name}_pkts", f"p.frac_{name}_pkts"]
+    base = ["JOIN v ON v.trace_id = day.trace_id", "JOIN p ON p.trace_id = day.trace_id",
+            "JOIN iv ON iv.trace_id = day.trace_id", "JOIN fl ON fl.trace_id = day.trace_id",
+            "JOIN dc ON dc.trace_id = day.trace_id"]
+    return ("WITH " + ",\n".join(parts) + "\nSELECT " + ", ".join(cols) + "\nFROM day "
+            + "\n".join(base + joins))
+
+
+TRACE_FEATURES_SQL = _trace_features_sql()

@@ -13,6 +13,7 @@ from tracefold.sources import landing
 from tracefold.streaming import jobs as streaming
 
 ORACLE_SQL: dict[str, str] = {
+    "trace_features": features.TRACE_FEATURES_SQL,
     "trace_volume": features.TRACE_VOLUME_SQL,
     "protocol_mix": features.PROTOCOL_MIX_SQL,
     "ip_version_shares": features.IP_VERSION_SHARES_SQL,
