@@ -232,3 +232,53 @@ UNION ALL
 SELECT trace_id, 'features' AS stage, 'ok' AS status FROM stored
 WHERE trace_id NOT IN (SELECT trace_id FROM run_ledger WHERE stage = 'features' AND status = 'ok')
 """
+
+
+# ---------------------------------------------------------------- landing folders on storage
+
+def list_landing(spark, folder: str) -> DataFrame:
+    """(file_name, size_bytes, modified_at) of every file in a landing folder, empty files included.
+
+    This is a listing of file metadata (one row per file), the same information
+    a directory listing prints; no file content is read.
+    """
+    import datetime as dt
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for st in fs.listStatus(path):
+        if st.isFile():
+            when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
+            rows.append((st.getPath().getName(), int(st.getLen()), when))
+    schema = StructType([StructField("file_name", StringType(), False), StructField("size_bytes", LongType(), False),
+                         StructField("modified_at", TimestampType(), False)])
+    return spark.createDataFrame(rows, schema)
+
+
+def read_landing_lines(spark, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of every text file in a landing folder.
+
+    Lines end at ``\\n`` only, so a carriage return before it stays in the
+    line. Files are read in splits; each line is numbered by its position in
+    its split plus the lines of the file's earlier splits, so no file has to
+    be read by a single task.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.option("lineSep", "\n").text(folder).select(
+        # Names come percent-encoded; '+' is literal, so protect it from form decoding.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
+    )
+    sizes = raw.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    local = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("pos"))
+    numbered = raw.withColumn("local", local).join(offsets, ["file_name", "block"])
+    return numbered.select("file_name", (F.col("offset") + F.col("local")).cast("long").alias("line_no"), "line")
