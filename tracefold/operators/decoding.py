@@ -51,9 +51,12 @@ def token_is_valid(field: Column, token: Column) -> Column:
 
 def field_quality(packets: DataFrame) -> DataFrame:
     """Per trace and field: NULL, empty and multi-valued cells, tokens and undecodable tokens."""
-    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("cell")) for f in ANALYZED_FIELDS])
-    freq = (packets.select("trace_id", F.inline(cells))
-            .groupBy("trace_id", "field", "cell").agg(F.count(F.lit(1)).alias("cnt")))
+    # Cells are counted per (trace, field code, cell text) first; each distinct cell is checked once.
+    args = [c for i, f in enumerate(ANALYZED_FIELDS) for c in (F.lit(i).cast("tinyint"), F.col(f))]
+    codes = packets.select("trace_id", F.stack(F.lit(len(ANALYZED_FIELDS)), *args).alias("fid", "cell"))
+    counted = codes.groupBy("trace_id", "fid", "cell").agg(F.count(F.lit(1)).alias("cnt"))
+    names = F.array(*[F.lit(f) for f in ANALYZED_FIELDS])
+    freq = counted.select("trace_id", F.element_at(names, F.col("fid").cast("int") + 1).alias("field"), "cell", "cnt")
     toks = split_cell("cell")
     field = F.col("field")
     bad = F.size(F.filter(toks, lambda t: (t != "") & ~token_is_valid(field, t)))
