@@ -28,21 +28,21 @@ def token_value_counts(packets: DataFrame, fields: Sequence[str] = PROFILED_FIEL
                     F.col("cnt").cast("long").alias("cnt")))
 
 
+def field_summary_rows(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
+    """Per (trace_id, field): the generic distribution summary of the decoded values."""
+    w, fs = value_frequencies(packets, fields)
+    return S.field_summaries(w, fs).select("trace_id", fs.name().alias("field"), "*").drop("fid", "day")
+
+
 def field_profile(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Seven-statistic profile per (trace_id, field); every statistic NULL when n = 0."""
-    w, fs = value_frequencies(packets, fields)
-    var = S.value_var()
-    out = w.groupBy("trace_id", "fid").agg(
-        F.coalesce(S.kept_count(), F.lit(0)).cast("long").alias("n"),
-        S.value_min().alias("min_value"),
-        S.value_max().alias("max_value"),
-        S.value_mean().alias("avg_value"),
-        var.alias("var_value"),
-        F.sqrt(var).alias("stdev_value"),
-        S.value_percentiles().alias("percentiles"),
-        S.value_entropy().alias("entropy"),
+    pct = ", ".join(f"p{p}" for p in PERCENTILES)
+    return field_summary_rows(packets, fields).selectExpr(
+        "trace_id", "field", "n",
+        "vmin AS min_value", "vmax AS max_value", "vsum / n AS avg_value",
+        "var AS var_value", "sqrt(var) AS stdev_value",
+        f"CASE WHEN n > 0 THEN array({pct}) END AS percentiles", "entropy",
     )
-    return out.select("trace_id", fs.name().alias("field"), *[c for c in out.columns if c not in ("trace_id", "fid")])
 
 
 def field_moments(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
@@ -52,21 +52,15 @@ def field_moments(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -
 
 def field_percentiles(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """One row per (trace_id, field, pct); value NULL when the field has no kept token."""
-    prof = field_profile(packets, fields).select("trace_id", "field", "percentiles")
-    pcts = F.array(*[F.lit(p) for p in PERCENTILES])
-    pairs = F.arrays_zip(pcts.alias("pct"), F.coalesce(
-        F.col("percentiles"), F.array_repeat(F.lit(None).cast("double"), len(PERCENTILES))).alias("value"))
-    return prof.select("trace_id", "field", F.inline(pairs)).select(
-        "trace_id", "field", F.col("pct").cast("int").alias("pct"), F.col("value").cast("double").alias("value"))
+    pairs = ", ".join(f"{p}, p{p}" for p in PERCENTILES)
+    return field_summary_rows(packets, fields).selectExpr(
+        "trace_id", "field", f"stack({len(PERCENTILES)}, {pairs}) AS (pct, value)").selectExpr(
+        "trace_id", "field", "CAST(pct AS INT) AS pct", "CAST(value AS DOUBLE) AS value")
 
 
 def field_entropy(packets: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
-    w, fs = value_frequencies(packets, fields)
-    out = w.groupBy("trace_id", "fid").agg(
-        S.distinct_values().cast("long").alias("distinct_values"),
-        S.value_entropy().alias("entropy"),
-    )
-    return out.select("trace_id", fs.name().alias("field"), "distinct_values", "entropy")
+    return field_summary_rows(packets, fields).selectExpr(
+        "trace_id", "field", "k AS distinct_values", "entropy")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,108 +1,19 @@
-"""Aggregate expressions over a windowed frequency table.
-
-Each function returns a Column usable inside ``groupBy(...).agg(...)`` on the
-output of :func:`tracefold.operators.frequency.with_distribution_windows`.
-A ``cond`` column restricts the aggregate to one field, so many fields can be
-reduced in a single aggregation (one row per trace).
+"""Per-distribution summaries over a windowed frequency table.
+
+The aggregates are written as SQL text over the columns of
+:func:`tracefold.operators.frequency.with_distribution_windows` (``kind``,
+``num``, ``key``, ``cnt`` and the window columns). They do not depend on the
+field, so one aggregation summarizes any number of fields, and every buffer
+is a fixed-width number, so Spark runs it as a code-generated hash
+aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracefold.operators.frequency import ADDRESS, NUMERIC, TEXT
 from tracefold.schema import PERCENTILES
 
-
-
-def _c(cond: Column | None) -> Column:
-    return F.lit(True) if cond is None else cond
-
-
-def numeric_rows(cond: Column | None = None) -> Column:
-    return _c(cond) & (F.col("kind") == NUMERIC) & F.col("num").isNotNull()
-
-
-def text_rows(cond: Column | None = None) -> Column:
-    return _c(cond) & (F.col("kind") == TEXT) & F.col("key").isNotNull()
-
-
-def address_rows(cond: Column | None = None) -> Column:
-    return _c(cond) & (F.col("kind") == ADDRESS) & F.col("num").isNotNull()
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as double, NULL when den is NULL or 0."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
-def kept_count(cond: Column | None = None) -> Column:
-    return F.sum(F.when(numeric_rows(cond), F.col("cnt")))
-
-
-def distinct_values(cond: Column | None = None) -> Column:
-    return F.count(F.when(numeric_rows(cond), F.lit(1)))
-
-
-def value_min(cond: Column | None = None) -> Column:
-    return F.min(F.when(numeric_rows(cond), F.col("num")))
-
-
-def value_max(cond: Column | None = None) -> Column:
-    return F.max(F.when(numeric_rows(cond), F.col("num")))
-
-
-def value_sum(cond: Column | None = None) -> Column:
-    return F.sum(F.when(numeric_rows(cond), F.col("cnt") * F.col("num")))
-
-
-def value_mean(cond: Column | None = None) -> Column:
-    return value_sum(cond) / kept_count(cond)
-
-
-def value_var(cond: Column | None = None) -> Column:
-    """Population variance: squared deviations from the mean divided by n."""
-    dev = F.col("num") - F.col("wmean")
-    return F.sum(F.when(numeric_rows(cond), F.col("cnt") * dev * dev)) / kept_count(cond)
-
-
-def value_percentiles(cond: Column | None = None) -> Column:
-    """Nearest-rank percentiles: least v with 100 * count(values <= v) >= p * n."""
-    picks = [
-        F.min(F.when(numeric_rows(cond) & (F.col("cum") * 100 >= F.col("wn") * p), F.col("num")))
-        for p in PERCENTILES
-    ]
-    return F.when(kept_count(cond) > 0, F.array(*picks))
-
-
-def value_entropy(cond: Column | None = None) -> Column:
-    """Shannon entropy of the value frequencies, normalized by log2 of the distinct count."""
-    share = F.col("cnt") / F.col("wn")
-    h = F.sum(F.when(numeric_rows(cond), -share * F.log2(share)))
-    k = distinct_values(cond)
-    return F.when(k == 1, F.lit(0.0)).when(k > 1, h / F.log2(k))
-
-
-def count_where_value(cond: Column, value: float) -> Column:
-    return F.coalesce(F.sum(F.when(numeric_rows(cond) & (F.col("num") == value), F.col("cnt"))), F.lit(0)).cast("long")
-
-
-def text_tokens(cond: Column | None = None, *, non_empty: bool = False) -> Column:
-    c = text_rows(cond)
-    if non_empty:
-        c = c & (F.col("key") != "")
-    return F.sum(F.when(c, F.col("cnt")))
-
-
-def text_count_equal(cond: Column, text: str) -> Column:
-    return F.coalesce(F.sum(F.when(text_rows(cond) & (F.col("key") == text), F.col("cnt"))), F.lit(0))
-
-
-def distinct_texts(cond: Column | None = None) -> Column:
-    return F.count(F.when(text_rows(cond), F.lit(1)))
-
-
 _NUM = "(kind = 0 AND num IS NOT NULL)"
 _TXT = "(kind = 1 AND key IS NOT NULL)"
 _ADR = "(kind = 2 AND num IS NOT NULL)"
