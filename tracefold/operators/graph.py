@@ -34,17 +34,18 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 def _signature(e: DataFrame) -> tuple:
     """Order-independent fingerprint of a distinct edge set."""
-    row = e.agg(F.count(F.lit(1)), F.sum("a"), F.sum("b"), F.bit_xor(F.xxhash64("a", "b"))).collect()[0]
+    row = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).collect()[0]
     return tuple(row)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node of its component.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which
     converge in a logarithmic number of rounds; each round is two grouped
-    minimums and two joins on the node key.
+    minimums and two joins on the node key. Rounds go on until the edge set
+    no longer changes.
     """
     shared_dir(edges.sparkSession)
     nodes = _nodes(edges)
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
          .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     e = e.checkpoint()
     sig = _signature(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour larger than u links to the smallest node around u.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -86,7 +87,7 @@ def host_components(packets: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
     """(node, score): weighted PageRank with dangling mass spread over all nodes.
 
     ``edges`` holds (src, dst, frames) with weights; self-links only add their
@@ -108,7 +109,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
              .select("node", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
              .checkpoint())
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).collect()[0][0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = (share.join(ranks.select(F.col("node").alias("src"), "r"), "src")
                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n

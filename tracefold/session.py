@@ -2,14 +2,13 @@
 
 Jobs that write scratch data (checkpoints, run folders) place their files
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
-shared storage on a cluster. Only a local-mode session without that setting
-gets a fresh temporary folder; on a cluster a missing setting is an error.
+shared storage on a cluster. Without that setting they use a folder of the SQL
+warehouse, which every executor can read and write as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared work folder: the session's checkpoint folder.
 
     Read from the session; when it is unset, ``spark.checkpoint.dir`` from the
-    configuration is applied, and only in local mode a temporary folder.
+    configuration is applied, or else a folder below the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
-            if not sc.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-            current = tempfile.mkdtemp(prefix="tracefold-")
+            current = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_work")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     return current
