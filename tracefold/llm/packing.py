@@ -114,33 +114,24 @@ def tokenised_pieces(docs: DataFrame, tokenizer_spec: str, length: int, step: in
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of sizes that fits into ``room``, by dynamic programming.
-
-    Each step doubles how many pieces may share the room: the best of two halves
-    over every way to divide it.
-    """
+    """The most valuable multiset of sizes that fits into ``room``, by dynamic programming."""
     worth = np.zeros(room + 1)
-    single = np.full(room + 1, -1)
-    for k in np.argsort(values, kind="stable"):
-        if values[k] > 0:
-            better = worth[sizes[k]:] < values[k]
-            worth[sizes[k]:][better] = values[k]
-            single[sizes[k]:][better] = k
-    rest = np.arange(room + 1)[:, None] - np.arange(room + 1)
-    divisions = []
-    for _ in range(int(room // sizes[0]).bit_length()):
-        both = np.where(rest >= 0, worth + worth[rest], -1.0)
-        divisions.append(both.argmax(axis=1))
-        worth = both.max(axis=1)
+    taken = [-1] * (room + 1)
+    fitting = np.searchsorted(sizes, np.arange(room + 1), "right").tolist()
+    for r in range(int(sizes[0]), room + 1):
+        options = worth[r - sizes[:fitting[r]]] + values[:fitting[r]]
+        best = int(options.argmax())
+        worth[r] = worth[r - 1]
+        if options[best] > worth[r] + 1e-12:
+            worth[r], taken[r] = options[best], best
     pattern = np.zeros(len(sizes))
-    open_rooms = [(room, len(divisions))]
-    while open_rooms:
-        r, level = open_rooms.pop()
-        if level and r:
-            part = int(divisions[level - 1][r])
-            open_rooms += [(part, level - 1), (r - part, level - 1)]
-        elif single[r] >= 0:
-            pattern[single[r]] += 1
+    r = room
+    while r > 0:
+        if taken[r] < 0:
+            r -= 1
+        else:
+            pattern[taken[r]] += 1
+            r -= int(sizes[taken[r]])
     return float(worth[room]), pattern
 
 
@@ -206,7 +197,7 @@ def _places(plan: Plan) -> list[tuple[int, int, int, int, int]]:
     return rows
 
 
-def pack_documents(docs: DataFrame, tokenizer_spec: str, length: int = 2048, step: int = 8,
+def pack_documents(docs: DataFrame, tokenizer_spec: str, length: int = 2048, step: int = 16,
                    end_id: int = 1) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence, with its token ids.
 
