@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import GOLDEN_LINES, golden_rows, packets_df
+from golden import GOLDEN_LINES, golden_rows, packets_df
 from tracefold.operators import features as FT
 from tracefold.operators import profile as PR
 from tracefold.schema import FEATURE_SCHEMA, PROFILED_FIELDS

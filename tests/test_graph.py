@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from conftest import packets_df
+from golden import packets_df
 from tracefold.operators.graph import connected_components, host_components, host_rank, pagerank
 
 

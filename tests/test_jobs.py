@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import GOLDEN_LINES, golden_rows, packets_df
+from golden import GOLDEN_LINES, golden_rows, packets_df
 from tracefold.operators.features import trace_features
 from tracefold.plans.extract import ExtractPaths, extract_progress, run_extract
 from tracefold.plans.ingest import IngestPaths, ingested_rows, run_ingest, upsert_packets

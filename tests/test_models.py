@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import golden_rows, packets_df
+from golden import golden_rows, packets_df
 from tracefold.operators.models import feature_outlier_model, trace_anomaly_classifier, trace_clusters
 
 

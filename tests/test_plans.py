@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import golden_rows, packets_df
+from golden import golden_rows, packets_df
 from tracefold import queries as Q
 from tracefold.session import join_path
 from tracefold.sources import store

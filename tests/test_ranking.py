@@ -6,11 +6,11 @@ from tracefold.operators.ranking import global_position
 
 
 def test_positions_match_sorted_order(spark):
-    keys = [f"2019{random.Random(3).randint(0, 10**6):07d}_{i}" for i in range(500)]
-    random.Random(5).shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "trace_id string").repartition(7)
-    got = {r["trace_id"]: r["position"] for r in global_position(df, "trace_id", partitions=5).collect()}
-    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+    draw = random.Random(3)
+    keys = [f"201903{i % 31:02d}{draw.randint(0, 10**6):07d}_{i}.txt" for i in range(12_000)]
+    df = spark.createDataFrame([(k, i, "x" * 50) for i, k in enumerate(keys)], "trace_id string, n int, more string")
+    got = [(r["position"], r["trace_id"]) for r in global_position(df.repartition(7), "trace_id").collect()]
+    assert sorted(got) == list(enumerate(sorted(keys), 1))
 
 
 def test_empty_input(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import GOLDEN_LINES
+from golden import GOLDEN_LINES
 from tracefold.session import join_path
 from tracefold.streaming import jobs as S
 

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\f\u000b"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Hexadecimal flag word: optional 0x/0X prefix, then 1 to 15 hex digits.
-HEX_PATTERN = r"^(0[xX])?([0-9a-fA-F]{1,15})$"
+HEX_PATTERN = r"^(0[xX])?([0-9a-fA-F]{1,15})\z"
 
 # Dotted quad of unsigned decimal numbers.
-IPV4_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+IPV4_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
+# Epoch seconds from which years have five digits; timestamps end there.
+_YEAR_10000 = 253402300800
+
 
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,9 +70,10 @@ def is_ipv4(c) -> Column:
 
 
 def epoch_decimal(c) -> Column:
-    """Decimal epoch seconds as an exact decimal(38, 9), NULL when unreadable."""
+    """Decimal epoch seconds as an exact decimal(38, 9), NULL when unreadable or beyond the year 9999."""
     t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
+    seconds = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
+    return F.when(F.abs(seconds) < _YEAR_10000, seconds)
 
 
 def epoch_timestamp(c) -> Column:

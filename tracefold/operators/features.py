@@ -98,7 +98,7 @@ def _distinct_cols(fields: Sequence[str] = DISTINCT_FIELDS) -> list[str]:
 
 def _port_mode_cols(f: str, port_name: str = "most_used_{f}", share_name: str = "frac_most_used_{f}") -> list[str]:
     return [
-        f"CAST({f}.mode_value AS INT) AS {port_name.format(f=f)}",
+        f"TRY_CAST({f}.mode_value AS INT) AS {port_name.format(f=f)}",
         _ratio(f"{f}.mode_cnt", f"{f}.n") + f" AS {share_name.format(f=f)}",
     ]
 

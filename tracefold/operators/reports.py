@@ -127,7 +127,7 @@ def top_tcp_services(packets: DataFrame, k: int = 20) -> DataFrame:
     w = Window.orderBy(F.col("tokens").desc(), F.col("num").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
-        F.col("num").cast("int").alias("port"),
+        F.col("num").try_cast("int").alias("port"),
         "tokens",
         (F.col("tokens") / total).alias("share"),
         "traces", "days",
@@ -143,7 +143,7 @@ def protocol_names_mix(packets: DataFrame, protocol_codes: DataFrame) -> DataFra
     named = per.join(codes, "num", "left")
     return named.select(
         "trace_day",
-        F.col("num").cast("int").alias("proto_code"),
+        F.col("num").try_cast("int").alias("proto_code"),
         F.coalesce(F.col("keyword"), F.lit("unassigned")).alias("keyword"),
         "tokens",
         (F.col("tokens") / day_total).alias("share"),

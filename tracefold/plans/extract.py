@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tracefold.operators.features import trace_features
 from tracefold.operators.ledger import finished_traces
 from tracefold.operators.ranking import global_position
+from tracefold.plans.batches import run_batches
 from tracefold.session import join_path
 from tracefold.sources import store
 
@@ -40,7 +41,7 @@ def unfinished_traces(packets: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def plan_extract(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
     plan_path = join_path(paths.state, "plan")
-    if not store.path_exists(spark, plan_path):
+    if not store.path_exists(spark, join_path(plan_path, "_SUCCESS")):
         todo = unfinished_traces(store.read_store(spark, paths.store), store.read_ledger(spark, paths.ledger))
         global_position(todo, "trace_id").select("trace_id", "trace_day", "position").write.mode(
             "overwrite").parquet(plan_path)
@@ -48,27 +49,25 @@ def plan_extract(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
 
 
 def run_extract(spark: SparkSession, paths: ExtractPaths, run_id: str, *,
-                batch_size: int | None = None, max_batches: int | None = None) -> DataFrame:
+                batch_size: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Compute, store and log features; returns (trace_id, trace_day, status, position)."""
     plan = plan_extract(spark, paths)
     led = store.read_ledger(spark, paths.ledger)
-    done = led.where((F.col("run_id") == run_id) & (F.col("stage") == STAGE)).select("trace_id").distinct()
-    todo = plan.join(done, "trace_id", "left_anti")
-    ids = [r[0] for r in todo.select("trace_id").orderBy("trace_id").collect()]
-    size = batch_size or max(len(ids), 1)
-    for i, start in enumerate(range(0, len(ids), size)):
-        if max_batches is not None and i >= max_batches:
-            break
-        batch = ids[start:start + size]
-        part = plan.where(F.col("trace_id").isin(batch))
-        try:
-            packets = store.read_store(spark, paths.store).where(F.col("trace_id").isin(batch))
-            store.write_features(trace_features(packets), paths.features)
-            statuses = part.select("trace_id", F.lit("ok").alias("status"))
-        except Exception as err:  # a failed batch is logged and the run goes on
-            detail = f"{type(err).__name__}: {str(err)[:2000]}"
-            statuses = part.select("trace_id", F.lit("failed").alias("status"), F.lit(detail).alias("detail"))
+    done = led.where((F.col("run_id") == run_id) & (F.col("stage") == STAGE) & (F.col("status") == "ok"))
+    todo = plan.join(done.select("trace_id").distinct(), "trace_id", "left_anti")
+
+    def work(part: DataFrame) -> None:
+        # At most one batch of ids; as literals they prune the store's partitions before it is read.
+        ids = [r["trace_id"] for r in part.select("trace_id").collect()]
+        packets = store.read_store(spark, paths.store).where(F.col("trace_id").isin(ids))
+        store.write_features(trace_features(packets), paths.features)
+        log(part.select("trace_id", F.lit("ok").alias("status")))
+
+    def log(statuses: DataFrame) -> None:
         store.append_ledger(store.ledger_rows(statuses, run_id, STAGE), paths.ledger)
+
+    run_batches(todo, work, lambda part, detail: log(
+        part.select("trace_id", F.lit("failed").alias("status"), F.lit(detail).alias("detail"))), batch_size, max_batches)
     status = (store.read_ledger(spark, paths.ledger)
               .where((F.col("run_id") == run_id) & (F.col("stage") == STAGE))
               .groupBy("trace_id").agg(F.max(F.struct((F.col("status") == "ok").alias("o"), "status"))["status"]

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefold.operators.ranking import global_position
+from tracefold.plans.batches import run_batches
 from tracefold.session import join_path
 from tracefold.sources import store
 from tracefold.sources.landing import file_line_stats, landed_captures, parsed_packets
@@ -48,29 +50,15 @@ def plan_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths
                 *, pending_only: bool = True) -> DataFrame:
     """The run plan: reuse the one written by an earlier attempt, else decide and write it."""
     plan_path = join_path(paths.state, "plan")
-    if not store.path_exists(spark, plan_path):
+    if not store.path_exists(spark, join_path(plan_path, "_SUCCESS")):
         verdicts = _capture_verdicts(listing, lines)
         if pending_only:
             stored = store.read_store(spark, paths.store).select("trace_id").distinct()
             verdicts = verdicts.join(stored, "trace_id", "left_anti")
-        verdicts.write.mode("overwrite").parquet(plan_path)
+        global_position(verdicts, "trace_id").write.mode("overwrite").parquet(plan_path)
     return spark.read.parquet(plan_path)
 
 
-def _logged(spark: SparkSession, paths: IngestPaths, run_id: str) -> DataFrame:
-    led = store.read_ledger(spark, paths.ledger)
-    return led.where((F.col("run_id") == run_id) & (F.col("stage") == STAGE)).select("trace_id").distinct()
-
-
-def _batches(todo: DataFrame, batch_size: int | None) -> list[list[str]]:
-    """Trace ids to process, in trace order, cut into batches (ids only, never rows)."""
-    ids = [r[0] for r in todo.select("trace_id").orderBy("trace_id").collect()]
-    if not ids:
-        return []
-    size = batch_size or len(ids)
-    return [ids[i:i + size] for i in range(0, len(ids), size)]
-
-
 def run_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths: IngestPaths,
                run_id: str, *, batch_size: int | None = None, max_batches: int | None = None,
                pending_only: bool = True) -> DataFrame:
@@ -80,16 +68,25 @@ def run_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths:
     with the same ``paths.state`` and ``run_id`` resumes it.
     """
     plan = plan_ingest(spark, listing, lines, paths, pending_only=pending_only)
-    todo = plan.join(_logged(spark, paths, run_id), "trace_id", "left_anti")
-    for i, batch in enumerate(_batches(todo, batch_size)):
-        if max_batches is not None and i >= max_batches:
-            break
-        part = plan.where(F.col("trace_id").isin(batch))
-        accepted = part.where(F.col("status") == "ok").select(F.col("trace_id").alias("file_name"))
-        rows = parsed_packets(lines.join(accepted, "file_name", "left_semi"))
-        store.write_packets(rows, paths.store)
+    logged = store.read_ledger(spark, paths.ledger).where((F.col("run_id") == run_id) & (F.col("stage") == STAGE))
+    # A capture that was accepted but could not be stored is tried again.
+    done = logged.join(plan.select("trace_id", F.col("status").alias("verdict")), "trace_id").where(
+        F.col("status") == F.col("verdict")).select("trace_id").distinct()
+
+    def log(part: DataFrame) -> None:
         store.append_ledger(store.ledger_rows(part, run_id, STAGE), paths.ledger)
-    return plan.select("trace_id", "trace_day", "status", "lines")
+
+    def work(part: DataFrame) -> None:
+        accepted = part.where(F.col("status") == "ok").select(F.col("trace_id").alias("file_name"))
+        store.write_packets(parsed_packets(lines.join(accepted, "file_name", "left_semi")), paths.store)
+        log(part)
+
+    run_batches(plan.join(done, "trace_id", "left_anti"), work, lambda part, detail: log(
+        part.withColumn("status", F.lit("failed")).withColumn("detail", F.lit(detail))), batch_size, max_batches)
+    stored = (store.read_ledger(spark, paths.ledger).where((F.col("run_id") == run_id) & (F.col("stage") == STAGE))
+              .groupBy("trace_id").agg(F.bool_or(F.col("status") == "ok").alias("stored")))
+    status = F.when(F.col("stored") | F.col("stored").isNull(), F.col("status")).otherwise("failed")
+    return plan.join(stored, "trace_id", "left").select("trace_id", "trace_day", status.alias("status"), "lines")
 
 
 def ingested_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:

@@ -28,26 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Split a Parquet input that arrives as fewer partitions than the session has cores.
-
-    A dataset of many files is read in many partitions and is returned as is;
-    a single large row group would otherwise be flattened and counted by one
-    task. Rows are hashed on their position in the file (the hidden
-    ``_metadata.row_index`` column), which is deterministic on retry without
-    the sort a round-robin split needs, spreads repeated rows like any others,
-    and reads no data column, so column pruning and filters still reach the scan.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n, F.col("_metadata.row_index"))
-    return df
-
+def read_packets(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Packet rows with the fixed schema: trace_id, trace_day, then the 23 export cells.
 
-def read_packets(spark: SparkSession, path: str) -> DataFrame:
-    """Packet rows with the fixed schema: trace_id, trace_day, then the 23 export cells."""
+    ``partitions`` deals the rows of a store written as a few large row groups to
+    more tasks, by their position in the file.
+    """
     df = spark.read.schema(PACKET_SCHEMA).parquet(path)
-    return spread(df).select(*PACKET_SCHEMA.fieldNames())
+    if partitions:
+        df = df.repartition(partitions, F.col("_metadata.row_index"))
+    return df.select(*PACKET_SCHEMA.fieldNames())
 
 
 def packets(spark: SparkSession, folder: str) -> DataFrame:
