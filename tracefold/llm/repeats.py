@@ -14,7 +14,8 @@ Equal windows have equal anchors, so
    edges of copied passages, exchange their single windows.
 
 All exchanges are aggregations to the smallest document id, which combine
-before the shuffle, and joins on hashes of 128 bits.
+before the shuffle, and joins on hashes of 128 bits; for a segment these are
+its anchor and a hash by another polynomial.
 
 Defined results: a null, empty or blank text has no words; a text shorter than
 a window keeps all its words; rows with a null id are never removed from and
@@ -91,10 +92,10 @@ def _segment_rows(length: int):
                 hashed = Hashed(words)
                 anchor, first, windows = segments(hashed, length)
                 covered = windows + length - 1
-                parts.append((np.full(len(first), doc), anchor.view(np.int64), hashed.runs(first, covered, 0).view(np.int64),
-                              hashed.runs(first, covered, 1).view(np.int64), first, windows))
+                parts.append((np.full(len(first), doc), anchor.view(np.int64), hashed.runs(first, covered, 1).view(np.int64),
+                              first, windows))
             if parts:
-                yield pd.DataFrame(dict(zip(("doc_id", "anchor", "h1", "h2", "first", "windows"),
+                yield pd.DataFrame(dict(zip(("doc_id", "anchor", "content", "first", "windows"),
                                             map(np.concatenate, zip(*parts)))))
 
     return run
@@ -118,14 +119,14 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, first, windows): runs of windows that also start in a document with a smaller id."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     found = stored(texts.mapInPandas(
-        _segment_rows(length), "doc_id long, anchor long, h1 long, h2 long, first int, windows int"), "segments")
-    contents = found.groupBy("anchor", "h1", "h2").agg(F.min("doc_id").alias("owner"))
+        _segment_rows(length), "doc_id long, anchor long, content long, first int, windows int"), "segments")
+    contents = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"))
     # An anchor with a single content needs no further look.
     owned = contents.join(shared.where("contents > 1").select("anchor"), "anchor", "left_semi")
-    copied = (found.join(contents, ["anchor", "h1", "h2"]).where(F.col("owner") < F.col("doc_id"))
+    copied = (found.join(contents, ["anchor", "content"]).where(F.col("owner") < F.col("doc_id"))
               .select("doc_id", "first", "windows"))
-    edges = (found.join(owned, ["anchor", "h1", "h2"]).where(F.col("owner") == F.col("doc_id"))
+    edges = (found.join(owned, ["anchor", "content"]).where(F.col("owner") == F.col("doc_id"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
     windows = stored(texts.join(edges, "doc_id").mapInPandas(
         _window_rows(length), "doc_id long, h1 long, h2 long, first int"), "windows")
