@@ -89,7 +89,7 @@ def test_secrets_known_formats_and_random_strings(spark):
     draw = random.Random(4)
     token = lambda: "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=39)) + "7"
     texts = [*ODD, 'x password = "hunter22" y', "Token: abc", "AKIA" + "Z9" * 8, "id " + "0f" * 12,
-             *[f"see {token()} now" for _ in range(60)], "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1"]
+             *[f"see {token()} now" for _ in range(60)], "z" * 39 + "1"]
     got = {r["doc_id"]: r for r in secrets.secret_digests(secrets.find_secrets(documents(spark, texts))).collect()}
     assert [got[i]["spans"] for i in range(9)] == ["", "", "", "", "", "assign:2:22", "", "access:0:20", "hex:3:27"]
     assert sum(got[i]["spans"] == "random:4:44" for i in range(9, 69)) >= 50
