@@ -8,8 +8,9 @@ shuffled. Each window has an anchor: the smallest hash among its runs of half
 its length. Neighbouring windows mostly share their anchor and form a segment.
 Equal windows have equal anchors, so
 
-1. documents exchange one row per segment (anchor, content hash); a segment
-   whose whole content occurs in an earlier document is removed at once;
+1. documents exchange one row per segment whose anchor another document has too
+   (anchor, content hash); a segment whose whole content occurs in an earlier
+   document is removed at once;
 2. only segments left over whose anchor occurs with another content too, the
    edges of copied passages, exchange their single windows.
 
@@ -120,6 +121,10 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     found = stored(texts.mapInPandas(
         _segment_rows(length), "doc_id long, anchor long, content long, first int, windows int"), "segments")
+    # Most anchors occur in one document only; nothing else has to look at those.
+    recurring = (found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                 .where("low < high").select("anchor"))
+    found = stored(found.join(recurring, "anchor", "left_semi"), "recurring-segments")
     contents = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"))
     # An anchor with a single content needs no further look.
