@@ -174,18 +174,34 @@ def per_minute_traffic(packets: DataFrame) -> DataFrame:
     )
 
 
-def trace_time_quality(packets: DataFrame) -> DataFrame:
-    """First and last frame time, frames outside the 15-minute window, unreadable times."""
-    rows = packets.select("trace_id", epoch_timestamp("timestamp").alias("ts"),
-                          capture_start("trace_id").alias("start"))
+def _time_faults() -> list[Column]:
+    """Frames before and after the 15 minutes from ``start``, and frames without a readable ``ts``."""
     ts, start = F.col("ts"), F.col("start")
-    return rows.groupBy("trace_id").agg(
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
+    return [
         F.count(F.when(ts < start, 1)).cast("long").alias("early"),
         F.count(F.when(ts >= start + F.expr("INTERVAL 900 SECONDS"), 1)).cast("long").alias("late"),
         F.count(F.when(ts.isNull(), 1)).cast("long").alias("bad"),
-    )
+    ]
+
+
+def trace_time_quality(packets: DataFrame) -> DataFrame:
+    """First and last frame time, frames outside the 15-minute window, unreadable times."""
+    rows = packets.select("trace_id", epoch_timestamp("timestamp").alias("ts"),
+                          capture_start("trace_id").alias("start"))
+    return rows.groupBy("trace_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *_time_faults())
+
+
+def trace_time_quality_by_day(packets: DataFrame) -> DataFrame:
+    """Traces and frames per capture day, frames outside the 15-minute window, unreadable times.
+
+    Only plain digits with an optional fraction count as a readable time here.
+    """
+    plain = F.when(trim_ws("timestamp").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("timestamp"))
+    rows = packets.select("trace_day", "trace_id", epoch_timestamp(plain).alias("ts"),
+                          capture_start("trace_id").alias("start"))
+    traces = rows.groupBy("trace_day", "trace_id").agg(F.count(F.lit(1)).alias("frames"), *_time_faults())
+    return traces.groupBy("trace_day").agg(
+        F.count(F.lit(1)).alias("traces"), *[F.sum(c).alias(c) for c in ("frames", "early", "late", "bad")])
 
 
 def duplicate_frames(packets: DataFrame) -> DataFrame:
@@ -370,6 +386,17 @@ SELECT trace_id, {R.utc_micros('min(us)')} AS first_ts, {R.utc_micros('max(us)')
 FROM r GROUP BY trace_id
 """
 
+TRACE_TIME_QUALITY_BY_DAY_SQL = f"""
+WITH r AS (SELECT trace_day, trace_id,
+             CASE WHEN regexp_full_match({R.trim_ws('timestamp')}, '[0-9]+(\\.[0-9]+)?') THEN {R.epoch_us('timestamp')} END AS us,
+             CASE WHEN regexp_full_match(substr(trace_id, 1, 12), '[0-9]{{12}}')
+               THEN epoch_us(try_strptime(substr(trace_id, 1, 12), '%Y%m%d%H%M')) END AS start
+           FROM packets)
+SELECT trace_day, count(DISTINCT trace_id) AS traces, count(*) AS frames, count(CASE WHEN us < start THEN 1 END) AS early,
+  count(CASE WHEN us >= start + 900000000 THEN 1 END) AS late, count(CASE WHEN us IS NULL THEN 1 END) AS bad
+FROM r GROUP BY trace_day
+"""
+
 DUPLICATE_FRAMES_SQL = f"""
 WITH g AS (SELECT trace_id, count(*) AS c FROM packets GROUP BY trace_id, trace_day, {', '.join(EXPORT_FIELDS)})
 SELECT trace_id, sum(c) AS rows, count(*) AS distinct_rows, sum(c) - count(*) AS repeated, max(c) AS largest_group

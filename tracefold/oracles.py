@@ -8,7 +8,7 @@ collects them by query name.
 
 from __future__ import annotations
 
-from tracefold.operators import anomalies, decoding, detection, features, ledger, profile, reports
+from tracefold.operators import anomalies, decoding, detection, features, flows, ledger, profile, reports
 from tracefold.sources import landing
 from tracefold.streaming import jobs as streaming
 
@@ -48,6 +48,10 @@ ORACLE_SQL: dict[str, str] = {
     "feature_outliers": detection.FEATURE_OUTLIERS_SQL,
     "icmp_sweep_sources": detection.ICMP_SWEEP_SOURCES_SQL,
     "dns_flood_targets": detection.DNS_FLOOD_TARGETS_SQL,
+    "trace_time_quality_by_day": reports.TRACE_TIME_QUALITY_BY_DAY_SQL,
+    "flow_records": flows.FLOW_RECORDS_SQL,
+    "service_inventory": flows.SERVICE_INVENTORY_SQL,
+    "host_degree_changes": flows.HOST_DEGREE_CHANGES_SQL,
     "dedupe_anomaly_labels": anomalies.DEDUPE_ANOMALY_LABELS_SQL,
     "anomaly_label_summary": anomalies.ANOMALY_LABEL_SUMMARY_SQL,
     "anomaly_packet_match": anomalies.ANOMALY_PACKET_MATCH_SQL,

@@ -15,6 +15,7 @@ from tracefold.operators import (
     decoding,
     detection,
     features,
+    flows,
     graph,
     ledger,
     models,
@@ -159,6 +160,26 @@ def trace_time_quality(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trace_time_quality(packets(spark, folder))
 
 
+def trace_time_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture day: traces, frames, frames outside the 15-minute window, unreadable times."""
+    return reports.trace_time_quality_by_day(packets(spark, folder))
+
+
+def flow_records(spark: SparkSession, folder: str, idle_seconds: int = 60) -> DataFrame:
+    """One-way TCP and UDP flows with their times, frames, bytes and flags."""
+    return flows.flow_records(packets(spark, folder), idle_seconds)
+
+
+def service_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses and ports that accept TCP connections, for how many clients and since when."""
+    return flows.service_inventory(packets(spark, folder))
+
+
+def host_degree_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in each address's distinct peers from one capture day to the next."""
+    return flows.host_degree_changes(packets(spark, folder))
+
+
 def duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly repeated frames per trace."""
     return reports.duplicate_frames(packets(spark, folder))
