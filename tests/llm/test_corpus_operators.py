@@ -85,6 +85,27 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(found) == len(range(0, len(vectors), 20))
 
 
+def test_clustered_vectors_have_all_neighbours(spark):
+    draw = np.random.default_rng(2)
+    m = np.repeat(draw.standard_normal((20, 64)), 300, axis=0) + 0.05 * draw.standard_normal((6000, 64))
+    m = (m / np.linalg.norm(m, axis=1, keepdims=True))[draw.permutation(6000)]
+    df = spark.createDataFrame([(i, v, i % 5 == 0) for i, v in enumerate(m.tolist())],
+                               "vec_id long, vector array<double>, is_query boolean")
+    # Kept apart, the partitions of the orderings end in blocks of many sizes.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {}
+        for r in neighbours.nearest_neighbours(df, 20).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    scores = m[::5] @ m.T
+    scores[np.arange(1200), np.arange(0, 6000, 5)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    short = [q for q in range(1200) if found[5 * q] != set(best[q].tolist())]
+    assert not short, f"{len(short)} of 1200 queries lack neighbours"
+
+
 def test_secrets_known_formats_and_random_strings(spark):
     draw = random.Random(4)
     token = lambda: "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=39)) + "7"

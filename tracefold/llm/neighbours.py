@@ -194,7 +194,9 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20) -> DataFrame:
         keyed, "vec_id long, is_query boolean, vector array<double>, ordering int, key long"), "hilbert-keys")
     # The id breaks ties, so a vector with many copies is spread like any others.
     order = ["ordering", "key", F.xxhash64("vec_id")]
-    near = keys.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_window_scores(k), scores).distinct()
+    near = keys.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_window_scores(k), scores)
+    # The last bits of a score depend on the block it was computed in; a pair found twice counts once, at its lowest.
+    near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     floors = (near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k)
               .select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor")))
