@@ -120,6 +120,24 @@ def test_secrets_known_formats_and_random_strings(spark):
     assert masked[5]["spans"] == "x"
 
 
+def test_secrets_after_equals_signs_and_without_digits(spark):
+    draw = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    token = lambda alphabet: "".join(draw.choices(alphabet, k=36))
+    # Made-up values in the forms that settings files and links have.
+    forms = ["SERVICE_CREDENTIAL={}", "see https://example.org/a?sig={}&x=1", "SERVICE_CREDENTIAL_OF_STAGING={}", "see {} now"]
+    texts = [form.format(token(letters + ("" if form == forms[3] else "0123456789"))) for form in forms for _ in range(40)]
+    words = ["counterrevolutionaries", "some/path/to/a/folder/of/notes", "aVeryLongNameOfAnInternalFunction", "-" * 60]
+    got = {r["doc_id"]: r["spans"] for r in secrets.secret_digests(
+        secrets.find_secrets(documents(spark, texts + words))).collect()}
+    for k, form in enumerate(forms):
+        start = form.index("{")
+        assert sum(got[i] == f"random:{start}:{start + 36}" for i in range(40 * k, 40 * k + 40)) >= 34, form
+    assert [got[i] for i in range(160, 164)] == [""] * 4
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(documents(spark, texts + words)).collect()}
+    assert sum(masked[i] == "SERVICE_CREDENTIAL=[secret]" for i in range(40)) >= 34
+
+
 def test_personal_data_spans(spark):
     texts = [*ODD, "mail a.b@c-d.org, 10.0.0.256 1.2.3.4", "4111 1111 1111 1111 or +1 (823) 555-7388"]
     got = {r["doc_id"]: r["spans"] for r in personal.personal_data_digests(

@@ -2,7 +2,7 @@
 
 Known formats are assignments to names such as ``password``, access keys and
 long hexadecimal strings. Beyond them, every unbroken string of 20 or more
-characters with a digit is tested for randomness in the encoding it seems to
+characters is tested for randomness in the encoding it seems to
 have (hexadecimal, base 32, letters and digits, base 64): a chi-squared test of
 equal use of the alphabet, a runs test about the middle of the alphabet, and
 the serial correlation of neighbouring characters. The smallest p-value,
@@ -33,7 +33,7 @@ from tracefold.llm.common import stored
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 MIN_VALUE = 6
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
@@ -156,7 +156,7 @@ def _accepted(found: Column, cuts: dict[str, float]) -> Column:
     table = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])
     cut = lambda c: F.try_element_at(table, F.concat_ws(":", c["encoding"], c["length_class"].cast("string")))
     known = F.concat(found["assign"], found["access"], found["hex"])
-    return F.filter(found["candidates"], lambda c: F.coalesce(c["p"] >= F.greatest(cut(c), F.lit(0.01)), F.lit(False))
+    return F.filter(found["candidates"], lambda c: F.coalesce((c["p"] >= cut(c)) & (c["p"] >= 0.01), F.lit(False))
                     & ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
 
 
