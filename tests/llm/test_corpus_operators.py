@@ -222,3 +222,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[401] < 0.3
     assert toxicity.LexiconAutomaton(model.words, []).match("blockheed") == 1
     assert toxicity.fit_toxicity(docs, labels.where("false")).words == []
+
+
+def test_root_words_hit_beside_their_inflected_forms():
+    def lexicon(forms, clean_counts):
+        texts = [toxicity._terms(f"{chr(97 + i // 8)}{chr(97 + i % 8)} {forms[i % len(forms)]}") for i in range(60)]
+        return toxicity.LexiconAutomaton(*toxicity.choose_terms(texts, clean_counts, 60))
+
+    short = lexicon(["dumb", "dumber", "dumbly"], {})
+    assert [short.match(w) for w in ("dumb", "dumber", "dumbness", "dum", "number")] == [2, 2, 2, 0, 0]
+    long = lexicon(["stupid", "stupidly", "stupider"], {})
+    assert [long.match(w) for w in ("stupid", "stupidity", "stupod")] == [2, 2, 1]
+    # The shorter beginning is common in clean texts, the root word is not.
+    apart = lexicon(["dumb", "dumber", "dumbest"], {"dumb*": 50})
+    assert [apart.match(w) for w in ("dumb", "dumbest", "dumbo")] == [2, 2, 0]

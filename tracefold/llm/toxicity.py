@@ -103,11 +103,11 @@ class LexiconAutomaton:
         """0 for no term, 1 for a misspelled one, 2 for a term or a word with a listed beginning."""
         state, best = self.start, 0
         for c in word:
-            if any(not edits and node in self.stems for node, edits in self.sets[state]):
-                return 2
             state = self.moves[state].get(c) if c in self.moves[state] else self._move(state, c)
             if state < 0:
                 return 0
+            if any(not edits and node in self.stems for node, edits in self.sets[state]):
+                return 2
         for node, edits in self.sets[state]:
             if node in self.ends and edits <= self.ends[node]:
                 best = max(best, 2 - edits)
@@ -166,7 +166,7 @@ def _terms(text: str | None) -> dict[str, str]:
     """Distinct words of a text, and their beginnings marked by a closing star, with the words around each."""
     words = WORD.findall((text or "").lower())
     around = {w: f"{a} {b}" for a, w, b in zip(["", *words], words, [*words[1:], ""])}
-    return around | {w[:n] + "*": ab for w, ab in around.items() for n in STEM_LENGTHS if len(w) > n}
+    return around | {w[:n] + "*": ab for w, ab in around.items() for n in STEM_LENGTHS if len(w) >= n}
 
 
 def _sketch(text: str | None) -> int:
@@ -220,7 +220,11 @@ def choose_terms(texts: list[dict[str, str]], clean_counts: dict[str, int], n_cl
                 del gain[best]
             continue
         del gain[best]
-        if any(best.startswith(s) or s.startswith(best.rstrip("*")) for s in stems):
+        if best in stems:
+            # Its texts are covered already; as a word of its own it is also found misspelled.
+            words.append(best)
+            continue
+        if any(best.startswith(s) or best.endswith("*") and s.startswith(best.rstrip("*")) for s in stems):
             continue
         (stems if best.endswith("*") else words).append(best.rstrip("*"))
         for i in where[best]:
