@@ -187,6 +187,17 @@ def test_benchmark_items_with_few_edits(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 7, 8]
 
 
+def test_benchmark_items_are_found_at_every_place(spark):
+    item = prose(30, 11)
+    edited = item[:40] + "X" + item[41:]
+    parts = [prose(20, 21), item, prose(9, 22), edited, item, prose(5, 23)]
+    starts = [len(" ".join(parts[:i])) + 1 for i in (1, 3, 4)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = contamination.contaminated_documents(documents(spark, [" ".join(parts)]), benchmark).collect()
+    assert sorted((r["start"], r["end"], r["edits"]) for r in found) == [
+        (s, s + len(item), e) for s, e in zip(starts, (0, 1, 0))]
+
+
 def test_conversations_survive_formatting(spark):
     turns = [(1, 0, "user", f"a{chat.END}b{chat.ESCAPE}1"), (1, 1, "assistant", f"{chat.TURN}ok{chat.BODY}"),
              (2, None, None, None), (3, 0, "assistant", "x"), (3, 0, "assistant", "x")]

@@ -17,6 +17,7 @@ items are reported under the smallest id, repeated documents each.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -102,7 +103,7 @@ class BenchmarkIndex:
                    np.concatenate([np.arange(len(h)) for h in hashes])[order], present)
 
     def passages(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """(item id, edits, start, end) of the cheapest occurrence of each item found."""
+        """(item id, edits, start, end) of every occurrence that overlaps no cheaper one of its item."""
         hashes = gram_hashes(text)
         at = np.flatnonzero(self.present[hashes >> np.uint64(64 - _TABLE_BITS)])
         if not len(at):
@@ -121,13 +122,25 @@ class BenchmarkIndex:
         keys = np.concatenate([np.c_[owner, b, position] for b in (band, band - 1)])
         # A q-gram that an item repeats counts once per text position.
         bands, shared = np.unique(np.unique(keys, axis=0)[:, :2], axis=0, return_counts=True)
-        best: dict[int, tuple[int, int, int]] = {}
+        found: set[tuple[int, int, int, int]] = set()
         for o, b in bands[shared >= self.bound[bands[:, 0]]]:
             width = 2 * int(self.edits[o]) + 1
-            found = alignment_cost(self.items[o], text, int(b * (self.edits[o] + 1) - len(self.grams)), width)
-            if found[0] <= self.edits[o]:
-                best[o] = min(found, best.get(o, found))
-        return [(self.ids[o], *found) for o, found in sorted(best.items())]
+            place = alignment_cost(self.items[o], text, int(b * (self.edits[o] + 1) - len(self.grams)), width)
+            if place[0] <= self.edits[o]:
+                found.add((int(o), *place))
+        kept: list[tuple[int, int, int, int]] = []
+        taken: list[tuple[int, int]] = []
+        last = -1
+        for o, edits, start, end in sorted(found):
+            if o != last:
+                taken, last = [], o
+            # Places taken are apart and in order, so only the two beside the new one can overlap it.
+            at = bisect(taken, (start, end))
+            if (at and taken[at - 1][1] > start) or (at < len(taken) and taken[at][0] < end):
+                continue
+            taken.insert(at, (start, end))
+            kept.append((self.ids[o], edits, start, end))
+        return kept
 
 
 def benchmark_blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[BenchmarkIndex]:
@@ -174,7 +187,7 @@ def _broadcast(index: BenchmarkIndex):
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05) -> DataFrame:
-    """(doc_id, item_id, edits, start, end) for each document and the benchmark items it holds."""
+    """(doc_id, item_id, edits, start, end) for each occurrence of a benchmark item in a document."""
     found = None
     for index in benchmark_blocks(benchmark, edit_rate):
         part = docs.select("doc_id", F.explode(passages_column(F.col("text"), index)).alias("p")).select("doc_id", "p.*")
