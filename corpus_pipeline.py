@@ -17,7 +17,7 @@ from tracefold.llm.contamination import without_benchmark_passages
 from tracefold.llm.packing import pack_documents
 from tracefold.llm.queries import PACKING_TOKENIZER, TOXIC_FROM, is_held_out, read_text, tokenizer_file
 from tracefold.llm.secrets import mask_secrets
-from tracefold.llm.simhash import near_duplicates
+from tracefold.llm.simhash import fingerprint_column, group_fingerprints
 from tracefold.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -31,10 +31,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each near-duplicate group, the one with the smallest id.
 
     Rows that repeat both id and text are one document; rows without an id belong to no group.
+    An id can stand for several texts, so each text is judged by itself.
     """
-    others = (near_duplicates(docs, shingle_words=3, max_distance=2)
-              .where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    prints = docs.select("doc_id", fingerprint_column(F.col("text"), 3).alias("fingerprint"))
+    order = ["doc_id", "fingerprint"]
+    # Numbers in the order of the ids, one for each id and fingerprint; stored, so that they stay the same.
+    numbered = stored(prints.where("doc_id is not null").distinct().repartitionByRange(*order)
+                      .sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    others = (group_fingerprints(numbered.select(F.col("number").alias("doc_id"), "fingerprint"), max_distance=2)
+              .where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("number"))
+              .join(numbered, "number").select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("other_print")))
+    same = (docs["doc_id"] == F.col("other_id")) & (fingerprint_column(docs["text"], 3) == F.col("other_print"))
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

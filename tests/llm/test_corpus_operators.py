@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracefold.llm import chat, contamination, neighbours, packing, personal, repeats, secrets, simhash, toxicity, wordpiece
 
 DOCS = "doc_id long, text string, lang string, score double, spans string"
@@ -44,6 +45,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_an_id_with_two_texts_loses_only_the_duplicate(spark):
+    a, b, c = prose(400, 31), prose(400, 32), prose(400, 33)
+    # Ids 5 and 6 each hold a copy of an earlier document and a text that is new.
+    rows = [(1, a), (2, b), (5, a), (5, c), (6, b), (6, prose(400, 34)), (7, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {rows[i] for i in (0, 1, 3, 5, 7)}
+    assert len(kept) == 5
+
+
 def test_trie_links_match_brute_force():
     draw = np.random.default_rng(0)
     centre = draw.integers(0, 1 << 63, dtype=np.uint64)

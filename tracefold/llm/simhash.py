@@ -151,10 +151,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """(doc_id, fingerprint, component_id) per document; the component is its smallest reachable doc_id."""
     prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
                     "fingerprints")
+    return group_fingerprints(prints, max_distance).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of stored (doc_id, fingerprint) rows with one fingerprint per id."""
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = near_links(nodes.where(F.col("node").isNotNull()), max_distance)
     parts = connected_components(links)
     classes = (nodes.join(parts, "node", "left")
                .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
