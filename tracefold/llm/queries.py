@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tracefold.llm import personal, repeats, secrets
 from tracefold.llm.common import read_table
 from tracefold.llm.contamination import contaminated_documents
+from tracefold.llm.mixing import mix_sources, text_quality
 from tracefold.llm.neighbours import nearest_neighbours
 from tracefold.llm.packing import pack_documents
+from tracefold.llm.phrases import collocations, count_phrases
 from tracefold.llm.simhash import near_duplicates
 from tracefold.llm.toxicity import fit_toxicity, toxicity_score
 from tracefold.llm.wordpiece import read_vocabulary, token_counts
@@ -89,3 +91,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes of each document: 1.5 times the corpus, sources weighted 3, 1 and 2 in turn."""
+    mixed = mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2,
+                        quality=text_quality("text"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs", "part")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language, among those that occur 100 times."""
+    return collocations(count_phrases(read_table(spark, folder, "documents"), longest=5, min_count=100), top=2000)
