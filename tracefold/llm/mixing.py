@@ -41,7 +41,7 @@ RANGES = 1 << 14
 def text_quality(text: str | Column) -> Column:
     """1 for prose, down to a twentieth for text with a fifth or more of symbols."""
     text = F.col(text) if isinstance(text, str) else text
-    symbols = 1 - F.length(F.regexp_replace(text, SYMBOLS, "")) / F.greatest(F.length(text), F.lit(1))
+    symbols = (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))) / F.greatest(F.length(text), F.lit(1))
     return F.greatest(1 - 5 * symbols, F.lit(0.05))
 
 
