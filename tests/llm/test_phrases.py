@@ -53,11 +53,12 @@ def test_phrases_match_plain_counting(spark):
     assert sorted(map(tuple, got)) == expected(rows, 9, 40)
 
 
-def test_a_full_table_of_bits_changes_no_count(spark):
+def test_coinciding_fingerprints_and_bits_change_no_count(spark):
     rows = texts(6)
     table = spark.createDataFrame([(i, t, lang, "x", 1) for i, (t, lang) in enumerate(rows)], SCHEMA)
-    small, large = (sorted(map(tuple, phrases.count_phrases(table, min_count=9, table_bits=b).collect())) for b in (6, 20))
-    assert small == large
+    found = [sorted(map(tuple, phrases.count_phrases(table, min_count=9, table_bits=bits, width=width).collect()))
+             for bits, width in ((20, 64), (12, 64), (12, 9))]
+    assert found[0] == found[1] == found[2] and len(found[0]) > 50
 
 
 def test_chunks_end_between_pieces(monkeypatch):
@@ -66,7 +67,7 @@ def test_chunks_end_between_pieces(monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK", 16)
     text = b"some words here. " * 9 + b"a piece that is longer than any chunk, and an end"
     batch = pa.record_batch([pa.array(["en"]), pa.array([text])], ["lang", "text"])
-    chunks = [c for _, c in phrases._chunks([batch])]
+    chunks = [c.text for c in phrases._chunks([batch])]
     assert b"".join(chunks) == text.translate(phrases.PLAIN) and len(chunks) > 9
     assert all(c.endswith(b"\n") for c in chunks[:-1])
 
