@@ -71,6 +71,8 @@ ORACLE_SQL: dict[str, str] = {
     "extract_features": landing.EXTRACT_FEATURES_SQL,
     "extract_restart": landing.EXTRACT_RESTART_SQL,
     "nightly_run": landing.NIGHTLY_RUN_SQL,
+    "refresh_reexports": landing.REFRESH_REEXPORTS_SQL,
+    "ingest_text_folder": landing.INGEST_TEXT_FOLDER_SQL,
     "streaming_minute_volume": streaming.STREAMING_MINUTE_VOLUME_SQL,
     "streaming_top_sources": streaming.STREAMING_TOP_SOURCES_SQL,
     "streaming_syn_alerts": streaming.STREAMING_SYN_ALERTS_SQL,

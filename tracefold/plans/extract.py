@@ -33,16 +33,16 @@ class ExtractPaths:
     state: str      # this run's own folder
 
 
-def unfinished_traces(packets: DataFrame, ledger: DataFrame) -> DataFrame:
+def unfinished_traces(traces: DataFrame, ledger: DataFrame) -> DataFrame:
     """(trace_id, trace_day): stored traces without a features/ok ledger row."""
-    stored = packets.groupBy("trace_id").agg(F.min("trace_day").alias("trace_day"))
+    stored = traces.groupBy("trace_id").agg(F.min("trace_day").alias("trace_day"))
     return stored.join(finished_traces(ledger, STAGE), "trace_id", "left_anti")
 
 
 def plan_extract(spark: SparkSession, paths: ExtractPaths) -> DataFrame:
     plan_path = join_path(paths.state, "plan")
     if not store.path_exists(spark, join_path(plan_path, "_SUCCESS")):
-        todo = unfinished_traces(store.read_store(spark, paths.store), store.read_ledger(spark, paths.ledger))
+        todo = unfinished_traces(store.stored_traces(spark, paths.store), store.read_ledger(spark, paths.ledger))
         global_position(todo, "trace_id").select("trace_id", "trace_day", "position").write.mode(
             "overwrite").parquet(plan_path)
     return spark.read.parquet(plan_path)

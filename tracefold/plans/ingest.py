@@ -34,9 +34,10 @@ class IngestPaths:
     state: str    # this run's own folder: plan and progress
 
 
-def _capture_verdicts(listing: DataFrame, lines: DataFrame) -> DataFrame:
+def capture_verdicts(captures: DataFrame, lines: DataFrame) -> DataFrame:
+    """(trace_id, trace_day, status, lines, detail) of captures: 'ok' when all their lines are well formed."""
     stats = file_line_stats(lines).withColumnRenamed("file_name", "trace_id")
-    caps = landed_captures(listing).select("trace_id", "trace_day").join(stats, "trace_id", "left")
+    caps = captures.select("trace_id", "trace_day").join(stats, "trace_id", "left")
     n = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     ok = (n > 0) & (F.coalesce(F.col("bad_lines"), F.lit(0)) == 0)
     detail = (F.when(n == 0, F.lit("EmptyCapture: no lines"))
@@ -51,16 +52,16 @@ def plan_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths
     """The run plan: reuse the one written by an earlier attempt, else decide and write it."""
     plan_path = join_path(paths.state, "plan")
     if not store.path_exists(spark, join_path(plan_path, "_SUCCESS")):
-        verdicts = _capture_verdicts(listing, lines)
+        verdicts = capture_verdicts(landed_captures(listing), lines)
         if pending_only:
-            stored = store.read_store(spark, paths.store).select("trace_id").distinct()
-            verdicts = verdicts.join(stored, "trace_id", "left_anti")
+            stored = store.stored_traces(spark, paths.store)
+            verdicts = verdicts.join(stored.select("trace_id"), "trace_id", "left_anti")
         global_position(verdicts, "trace_id").write.mode("overwrite").parquet(plan_path)
     return spark.read.parquet(plan_path)
 
 
 def run_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths: IngestPaths,
-               run_id: str, *, batch_size: int | None = None, max_batches: int | None = None,
+               run_id: str, *, batch_size: int = 1000, max_batches: int | None = None,
                pending_only: bool = True) -> DataFrame:
     """Load every pending landed capture; returns (trace_id, trace_day, status, lines).
 
@@ -77,8 +78,10 @@ def run_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame, paths:
         store.append_ledger(store.ledger_rows(part, run_id, STAGE), paths.ledger)
 
     def work(part: DataFrame) -> None:
-        accepted = part.where(F.col("status") == "ok").select(F.col("trace_id").alias("file_name"))
-        store.write_packets(parsed_packets(lines.join(accepted, "file_name", "left_semi")), paths.store)
+        # At most one batch of names; as literals they keep files and row groups of other captures closed.
+        accepted = [r["trace_id"] for r in part.where(F.col("status") == "ok").select("trace_id").collect()]
+        if accepted:
+            store.write_packets(parsed_packets(lines.where(F.col("file_name").isin(accepted))), paths.store)
         log(part)
 
     run_batches(plan.join(done, "trace_id", "left_anti"), work, lambda part, detail: log(

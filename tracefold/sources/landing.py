@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import trace_day_of
 from tracefold.schema import EXPORT_FIELDS, PARTIAL_SUFFIX
 
@@ -71,9 +72,10 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """(file_name, lines, bad_lines) per landed file that has lines."""
-    return line_checks(lines).groupBy("file_name").agg(
+    whole = F.size(line_cells(F.col("line"))) == CELL_COUNT
+    return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.count(F.when(~F.col("ok"), 1)).cast("long").alias("bad_lines"),
+        F.count(F.when(~whole, 1)).cast("long").alias("bad_lines"),
     )
 
 
@@ -233,6 +235,26 @@ SELECT trace_id, 'features' AS stage, 'ok' AS status FROM stored
 WHERE trace_id NOT IN (SELECT trace_id FROM run_ledger WHERE stage = 'features' AND status = 'ok')
 """
 
+_WHOLE_FRAMES = f"""
+SELECT file_name AS trace_id, count(*) AS rows,
+  sum(list_sum(list_transform(string_split(string_split(line, chr(9))[2], ','), lambda t: {R.dec('t')}))) AS vol,
+  count({R.dec('string_split(line, chr(9))[2]')}) AS num_pkts
+FROM capture_lines GROUP BY file_name HAVING count(CASE WHEN {_CELLS} != 23 THEN 1 END) = 0"""
+
+REFRESH_REEXPORTS_SQL = f"""
+SELECT trace_id, rows, CAST(1 AS BIGINT) AS feature_rows, vol, num_pkts FROM ({_WHOLE_FRAMES})
+WHERE trace_id IN (SELECT trace_id FROM packets) AND trace_id IN (SELECT trace_id FROM ({_LANDED}))
+"""
+
+# The files of capture_lines laid out as a folder, with an empty and an unreadable one beside them.
+INGEST_TEXT_FOLDER_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name AS trace_id FROM capture_lines WHERE NOT suffix(file_name, '._COPYING_')
+  UNION ALL VALUES ('201901010000_empty.txt'), ('201901010000_damaged.txt.gz'))
+SELECT trace_id, substr(trace_id, 1, 8) AS trace_day, CASE WHEN rows IS NULL THEN 'failed' ELSE 'ok' END AS status,
+  coalesce(rows, 0) AS frames, vol, num_pkts
+FROM f LEFT JOIN ({_WHOLE_FRAMES}) USING (trace_id)
+"""
+
 
 # ---------------------------------------------------------------- landing folders on storage
 
@@ -259,6 +281,21 @@ def list_landing(spark, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def landed_name() -> Column:
+    """The name of the file that a row was read from."""
+    # Names come percent-encoded; '+' is literal, so protect it from form decoding.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def landing_text(spark, folder: str) -> DataFrame:
+    """(file_name, line) of every text file in a landing folder, without line numbers.
+
+    A filter on ``file_name`` decides which files are opened at all.
+    """
+    return spark.read.option("lineSep", "\n").text(folder).select(
+        landed_name().alias("file_name"), F.col("value").alias("line"))
+
+
 def read_landing_lines(spark, folder: str) -> DataFrame:
     """(file_name, line_no, line) of every text file in a landing folder.
 
@@ -270,8 +307,7 @@ def read_landing_lines(spark, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     raw = spark.read.option("lineSep", "\n").text(folder).select(
-        # Names come percent-encoded; '+' is literal, so protect it from form decoding.
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        landed_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),

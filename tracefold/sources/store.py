@@ -58,6 +58,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PACKET_SCHEMA).parquet(path).select(*PACKET_SCHEMA.fieldNames())
 
 
+def stored_traces(spark: SparkSession, path: str) -> DataFrame:
+    """(trace_id, trace_day) of every stored trace, from the names of the store's folders; no packet file is opened."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "trace_id string, trace_day string")
+    files = spark.read.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary, trace_day string, trace_id string")
+    return files.load(path).select("trace_id", "trace_day").distinct()
+
+
 def write_features(df: DataFrame, path: str) -> None:
     """Store feature rows, replacing any earlier row of the same trace."""
     _partitioned_overwrite(conform_features(df), path)
