@@ -82,3 +82,31 @@ def test_features_emitted_once_capture_is_complete(spark, scratch):
     want = trace_features(parsed_packets(lines_df(spark, good))).collect()
     assert [r["trace_id"] for r in got] == ["201701011400.txt"]
     assert got[0].asDict() == want[0].asDict()
+
+
+def test_each_syn_alert_is_written_once(spark, scratch):
+    from tracefold.schema import EXPORT_FIELDS, PACKET_SCHEMA
+    from tracefold.session import join_path
+
+    source, sink, checkpoint = (join_path(scratch, p) for p in ("packets", "sink", "checkpoint"))
+
+    def land(dst, sources):
+        cells = dict.fromkeys(EXPORT_FIELDS, "") | {"timestamp": "1551657601.5", "ip_proto": "6", "tcp_flags": "0x0002", "ip_dst": dst}
+        rows = [("201903040000.txt", "20190304", *(cells | {"ip_src": f"10.0.0.{s}"}).values()) for s in sources]
+        spark.createDataFrame(rows, PACKET_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+
+    def alerts():
+        S.stream_syn_alerts(spark, source, sink, checkpoint, min_syns=5)
+        written = S.read_batches(spark, join_path(sink, "alerts"), S.SYN_ALERTS)
+        return (sorted((r["dst"], r["syns"]) for r in written.collect()),
+                sorted((r["dst"], r["syns"], r["sources"]) for r in S.syn_alerts(spark, sink).collect()))
+
+    land("10.1.0.1", range(3))
+    assert alerts() == ([], [])
+    # Late rows bring the first address to six attempts; the second never has enough.
+    land("10.1.0.1", range(2, 5))
+    land("10.1.0.2", range(4))
+    assert alerts() == ([("10.1.0.1", 6)], [("10.1.0.1", 6, 5)])
+    # Started again with more rows, the stream counts them and repeats no alert.
+    land("10.1.0.1", [9])
+    assert alerts() == ([("10.1.0.1", 6)], [("10.1.0.1", 7, 6)])

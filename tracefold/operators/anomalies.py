@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions import sql_rules as R
@@ -39,77 +39,86 @@ def anomaly_label_summary(labels: DataFrame, packets: DataFrame) -> DataFrame:
                       F.coalesce(F.col("stored"), F.lit(False)).alias("stored"), "first_start", "taxonomies")
 
 
-def _minutes(start, end):
-    """Whole epoch minutes covered by [start, end] in seconds."""
-    return F.sequence(F.floor(start / 60).cast("long"), F.floor(end / 60).cast("long"))
+# Labels from the strongest to the weakest.
+LABEL_ORDER = ("anomalous", "suspicious", "notice")
 
 
-def matched_frames(labels: DataFrame, packets: DataFrame) -> DataFrame:
-    """(anomaly_id, trace_id, frame attributes) for every stored frame an anomaly describes.
+def active_anomalies(labels: DataFrame, *columns: str) -> DataFrame:
+    """(trace_id, minute, active): the anomalies that cover each minute of a trace, as one array.
 
-    Each anomaly joins frames on an equality key: the trace, its most selective
-    non-NULL field (source address, destination address, source port,
-    destination port, else none) and the capture minute. Frames emit one key
-    per distinct token of each such field, so the join never pairs an anomaly
-    with frames that cannot match, and the remaining fields are checked on the
-    joined pairs.
+    A frame meets one row of this table at most, so joining it copies no frame,
+    however many anomalies describe it. Repeated reports with equal ``columns``
+    and extent come together.
     """
-    kind = (F.when(F.col("src_ip").isNotNull(), F.lit("s"))
-            .when(F.col("dst_ip").isNotNull(), F.lit("d"))
-            .when(F.col("src_port").isNotNull(), F.lit("p"))
-            .when(F.col("dst_port").isNotNull(), F.lit("q"))
-            .otherwise(F.lit("t")))
-    value = (F.when(kind == "s", F.col("src_ip"))
-             .when(kind == "d", F.col("dst_ip"))
-             .when(kind == "p", F.col("src_port").cast("double").cast("string"))
-             .when(kind == "q", F.col("dst_port").cast("double").cast("string"))
-             .otherwise(F.lit("")))
-    start_s, end_s = F.unix_micros("t_start") / 1e6, F.unix_micros("t_end") / 1e6
-    anomalies = labels.select(
-        "anomaly_id", "trace_id", "src_ip", "dst_ip", "src_port", "dst_port",
-        F.unix_micros("t_start").alias("us0"), F.unix_micros("t_end").alias("us1"),
-        kind.alias("kind"), value.alias("value"),
-        F.when(F.col("t_end") >= F.col("t_start"), _minutes(start_s, end_s)).alias("mins"),
-    )
-    a_keys = anomalies.select("*", F.explode("mins").alias("minute")).drop("mins")
+    first, last = (F.floor(F.unix_micros(t) / 60e6).cast("long") for t in ("t_start", "t_end"))
+    anomaly = F.struct(
+        *columns, "src_ip", "dst_ip", F.col("src_port").cast("double").alias("src_port"),
+        F.col("dst_port").cast("double").alias("dst_port"),
+        F.unix_micros("t_start").alias("us0"), F.unix_micros("t_end").alias("us1"))
+    return (labels.where(F.col("t_end") >= F.col("t_start"))
+            .select("trace_id", F.explode(F.sequence(first, last)).alias("minute"), anomaly.alias("anomaly"))
+            .groupBy("trace_id", "minute").agg(F.collect_set("anomaly").alias("active")))
+
+
+def _tokens(*cells: str):
+    """Tokens of several cells, NULL cells having none."""
+    return F.concat(*[F.coalesce(split_cell(c), F.array().cast("array<string>")) for c in cells])
+
+
+def _trimmed(cell: str):
+    return F.transform(_tokens(cell), trim_ws)
+
 
-    def dec_ports(*cells):
-        toks = F.concat(*[F.coalesce(split_cell(c), F.array().cast("array<string>")) for c in cells])
-        return F.array_distinct(F.filter(F.transform(toks, lambda t: decimal_value(t).cast("string")),
-                                         lambda v: v.isNotNull()))
+def _ports(*cells: str):
+    return F.filter(F.transform(_tokens(*cells), lambda t: decimal_value(t)), lambda v: v.isNotNull())
 
-    def trimmed(cell):
-        return F.array_distinct(F.transform(F.coalesce(split_cell(cell), F.array().cast("array<string>")), trim_ws))
 
+def _describes(a):
+    """Whether anomaly ``a`` covers the time of a frame and agrees with its addresses and ports."""
+    agrees = (F.col("us") >= a["us0"]) & (F.col("us") <= a["us1"])
+    for field, values in (("src_ip", "srcs"), ("dst_ip", "dsts"), ("src_port", "sports"), ("dst_port", "dports")):
+        agrees = agrees & (a[field].isNull() | F.array_contains(F.col(values), a[field]))
+    return agrees
+
+
+def _frame_bytes():
+    return F.coalesce(F.aggregate(split_cell("frame_len"), F.lit(0.0),
+                                  lambda acc, t: acc + F.coalesce(decimal_value(t), F.lit(0.0))), F.lit(0.0))
+
+
+def _timed(packets: DataFrame) -> DataFrame:
     ts = epoch_decimal("timestamp")
-    frames = packets.select(
-        "trace_id",
-        (ts * 1000000).alias("us"),
-        F.floor(ts / 60).cast("long").alias("minute"),
-        trimmed("ip_src").alias("srcs"), trimmed("ip_dst").alias("dsts"),
-        dec_ports("tcp_srcport", "udp_srcport").alias("sports"),
-        dec_ports("tcp_dstport", "udp_dstport").alias("dports"),
-        F.coalesce(F.aggregate(split_cell("frame_len"), F.lit(0.0),
-                               lambda acc, t: acc + F.coalesce(decimal_value(t), F.lit(0.0))), F.lit(0.0)).alias("b"),
-        decimal_value(F.get(split_cell("ip_proto"), 0)).alias("proto"),
-        hex_word("tcp_flags").alias("w"),
-    ).where(F.col("minute").isNotNull())
-    keys = F.concat(
-        F.transform("srcs", lambda v: F.struct(F.lit("s").alias("kind"), v.alias("value"))),
-        F.transform("dsts", lambda v: F.struct(F.lit("d").alias("kind"), v.alias("value"))),
-        F.transform("sports", lambda v: F.struct(F.lit("p").alias("kind"), v.alias("value"))),
-        F.transform("dports", lambda v: F.struct(F.lit("q").alias("kind"), v.alias("value"))),
-        F.array(F.struct(F.lit("t").alias("kind"), F.lit("").alias("value"))),
-    )
-    f_keys = frames.select("*", F.inline(keys))
-    pairs = a_keys.join(f_keys, ["trace_id", "kind", "value", "minute"])
-    us = F.col("us")
-    ok = (us >= F.col("us0")) & (us <= F.col("us1"))
-    ok = ok & (F.col("src_ip").isNull() | F.array_contains("srcs", F.col("src_ip")))
-    ok = ok & (F.col("dst_ip").isNull() | F.array_contains("dsts", F.col("dst_ip")))
-    ok = ok & (F.col("src_port").isNull() | F.array_contains("sports", F.col("src_port").cast("double").cast("string")))
-    ok = ok & (F.col("dst_port").isNull() | F.array_contains("dports", F.col("dst_port").cast("double").cast("string")))
-    return pairs.where(ok).drop("kind", "value", "minute", "us0", "us1")
+    return packets.withColumns({"us": ts * 1000000, "minute": F.floor(ts / 60).cast("long")})
+
+
+def matched_frames(labels: DataFrame, packets: DataFrame) -> DataFrame:
+    """(anomaly_id, trace_id, frame attributes) for every stored frame an anomaly describes.
+
+    Only frames in minutes with an anomaly are decoded.
+    """
+    near = _timed(packets).join(active_anomalies(labels, "anomaly_id"), ["trace_id", "minute"]).select(
+        "trace_id", "us", "active", _trimmed("ip_src").alias("srcs"), _trimmed("ip_dst").alias("dsts"),
+        _ports("tcp_srcport", "udp_srcport").alias("sports"), _ports("tcp_dstport", "udp_dstport").alias("dports"),
+        _frame_bytes().alias("b"), decimal_value(F.get(split_cell("ip_proto"), 0)).alias("proto"),
+        hex_word("tcp_flags").alias("w"))
+    found = near.withColumn("anomaly", F.explode(F.filter("active", _describes)))
+    return found.select("anomaly.anomaly_id", "trace_id", "srcs", "dsts", "sports", "dports", "b", "proto", "w")
+
+
+def anomalous_traffic_share(labels: DataFrame, packets: DataFrame) -> DataFrame:
+    """(trace_id, label, frames, bytes, share): each frame counted once, under the strongest label that describes it."""
+    strength = F.array_position(F.array(*[F.lit(x) for x in LABEL_ORDER]), F.col("label")).cast("int")
+    active = active_anomalies(labels.where(F.col("label").isin(*LABEL_ORDER)).withColumn("strength", strength), "strength")
+    frames = _timed(packets).join(active, ["trace_id", "minute"], "left").select(
+        "trace_id", "us", "active", _trimmed("ip_src").alias("srcs"), _trimmed("ip_dst").alias("dsts"),
+        _ports("tcp_srcport", "udp_srcport").alias("sports"), _ports("tcp_dstport", "udp_dstport").alias("dports"),
+        _frame_bytes().alias("b"))
+    strongest = F.array_min(F.transform(F.filter("active", _describes), lambda a: a["strength"]))
+    per = frames.groupBy("trace_id", strongest.alias("strength")).agg(
+        F.count(F.lit(1)).alias("frames"), F.sum("b").alias("bytes"))
+    label = F.coalesce(F.get(F.array(*[F.lit(x) for x in LABEL_ORDER]), F.col("strength") - 1), F.lit("none"))
+    return per.select("trace_id", label.alias("label"), "frames", "bytes",
+                      (F.col("frames") / F.sum("frames").over(Window.partitionBy("trace_id"))).alias("share"))
 
 
 def anomaly_packet_match(labels: DataFrame, packets: DataFrame) -> DataFrame:
@@ -147,22 +156,36 @@ FROM u GROUP BY trace_id
 
 _LIST = "list_transform(coalesce(string_split({c}, ','), []), lambda x: {f})"
 
-ANOMALY_PACKET_MATCH_SQL = f"""
-WITH p AS (SELECT trace_id, {R.epoch_us('timestamp')} AS us,
+_FRAMES = f"""
+p AS (SELECT row_number() OVER () AS frame, trace_id, {R.epoch_us('timestamp')} AS us,
              {_LIST.format(c='ip_src', f=R.trim_ws('x'))} AS srcs,
              {_LIST.format(c='ip_dst', f=R.trim_ws('x'))} AS dsts,
              list_concat({_LIST.format(c='tcp_srcport', f=R.dec('x'))}, {_LIST.format(c='udp_srcport', f=R.dec('x'))}) AS sports,
              list_concat({_LIST.format(c='tcp_dstport', f=R.dec('x'))}, {_LIST.format(c='udp_dstport', f=R.dec('x'))}) AS dports,
              coalesce(list_sum(list_transform(string_split(frame_len, ','), lambda x: coalesce({R.dec('x')}, 0.0))), 0.0) AS b
-           FROM packets),
-a AS (SELECT * FROM anomaly_labels WHERE trace_id IN (SELECT trace_id FROM packets)),
-m AS (SELECT a.anomaly_id, a.trace_id, count(p.us) AS frames, sum(p.b) AS bytes
-      FROM a LEFT JOIN p ON p.trace_id = a.trace_id AND a.t_end >= a.t_start AND p.us IS NOT NULL
+           FROM packets),"""
+
+_MATCHES = """p.trace_id = a.trace_id AND a.t_end >= a.t_start AND p.us IS NOT NULL
         AND p.us >= epoch_us(a.t_start) AND p.us <= epoch_us(a.t_end)
         AND (a.src_ip IS NULL OR list_contains(p.srcs, a.src_ip))
         AND (a.dst_ip IS NULL OR list_contains(p.dsts, a.dst_ip))
         AND (a.src_port IS NULL OR list_contains(p.sports, CAST(a.src_port AS DOUBLE)))
-        AND (a.dst_port IS NULL OR list_contains(p.dports, CAST(a.dst_port AS DOUBLE)))
+        AND (a.dst_port IS NULL OR list_contains(p.dports, CAST(a.dst_port AS DOUBLE)))"""
+
+ANOMALY_PACKET_MATCH_SQL = f"""
+WITH {_FRAMES}
+a AS (SELECT * FROM anomaly_labels WHERE trace_id IN (SELECT trace_id FROM packets)),
+m AS (SELECT a.anomaly_id, a.trace_id, count(p.us) AS frames, sum(p.b) AS bytes
+      FROM a LEFT JOIN p ON {_MATCHES}
       GROUP BY a.anomaly_id, a.trace_id)
 SELECT anomaly_id, trace_id, frames, coalesce(bytes, 0.0) AS bytes FROM m
 """
+
+ANOMALOUS_TRAFFIC_SHARE_SQL = f"""
+WITH {_FRAMES}
+s AS (SELECT p.frame, min(list_position(['anomalous', 'suspicious', 'notice'], a.label)) AS strength
+      FROM anomaly_labels a JOIN p ON {_MATCHES} GROUP BY p.frame)
+SELECT trace_id, coalesce(['anomalous', 'suspicious', 'notice'][strength], 'none') AS label, count(*) AS frames,
+  sum(b) AS bytes, count(*) / sum(count(*)) OVER (PARTITION BY trace_id) AS share
+FROM p LEFT JOIN s USING (frame) GROUP BY trace_id, strength
+"""

@@ -172,7 +172,7 @@ def anomaly_profiles(labels: DataFrame, packets: DataFrame) -> DataFrame:
         F.avg((F.col("proto") == 1).cast("double")).alias("icmp_share"),
         F.avg((F.col("proto") == 17).cast("double")).alias("udp_share"),
         F.avg((F.col("proto") == 6).cast("double")).alias("tcp_share"),
-        F.avg(F.array_contains("dports", "53.0").cast("double")).alias("dns_share"),
+        F.avg(F.array_contains("dports", 53.0).cast("double")).alias("dns_share"),
         F.approx_count_distinct(F.get(F.col("dsts"), 0)).alias("dsts"),
         F.approx_count_distinct(F.get(F.col("dports"), 0)).alias("dports"),
         F.approx_count_distinct(F.get(F.col("srcs"), 0)).alias("srcs"),

@@ -55,6 +55,7 @@ ORACLE_SQL: dict[str, str] = {
     "dedupe_anomaly_labels": anomalies.DEDUPE_ANOMALY_LABELS_SQL,
     "anomaly_label_summary": anomalies.ANOMALY_LABEL_SUMMARY_SQL,
     "anomaly_packet_match": anomalies.ANOMALY_PACKET_MATCH_SQL,
+    "anomalous_traffic_share": anomalies.ANOMALOUS_TRAFFIC_SHARE_SQL,
     "ledger_latest_status": ledger.LEDGER_LATEST_STATUS_SQL,
     "failure_causes": ledger.FAILURE_CAUSES_SQL,
     "pending_feature_traces": ledger.PENDING_FEATURE_TRACES_SQL,

@@ -242,6 +242,11 @@ def anomaly_label_summary(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomaly_label_summary(_t(spark, folder, "anomaly_labels"), packets(spark, folder))
 
 
+def anomalous_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames and bytes of each trace by the strongest anomaly label that describes them."""
+    return anomalies.anomalous_traffic_share(_t(spark, folder, "anomaly_labels"), packets(spark, folder))
+
+
 def anomaly_packet_match(spark: SparkSession, folder: str) -> DataFrame:
     """Frames and bytes each labelled anomaly of a stored trace describes."""
     return anomalies.anomaly_packet_match(_t(spark, folder, "anomaly_labels"), packets(spark, folder))

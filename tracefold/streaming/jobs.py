@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DoubleType,
     LongType,
     StringType,
@@ -107,6 +108,10 @@ SYN_PARTIALS = StructType([
     StructField("trace_id", StringType()), StructField("window_start", TimestampType()),
     StructField("dst", StringType()), StructField("src", StringType()), StructField("syns", LongType()),
 ])
+SYN_ALERTS = StructType([
+    StructField("trace_id", StringType()), StructField("window_start", TimestampType()),
+    StructField("dst", StringType()), StructField("syns", LongType()), StructField("sources", LongType()),
+])
 ANNOUNCED = StructType([
     StructField("trace_id", StringType()), StructField("trace_day", StringType()),
     StructField("size_bytes", LongType()), StructField("modified_at", TimestampType()),
@@ -176,19 +181,50 @@ def syn_partials(packets: DataFrame) -> DataFrame:
     return rows.groupBy("trace_id", "window_start", "dst", "src").agg(F.count(F.lit(1)).cast("long").alias("syns"))
 
 
-def stream_syn_alerts(spark: SparkSession, packet_source: str, sink: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
-    stream = read_stream(spark, packet_source, PACKET_SCHEMA, files_per_batch)
-    run_batches(stream, sink, checkpoint, lambda df, _: syn_partials(df))
+def _with(schema: StructType, **partitions: DataType) -> StructType:
+    """A schema with the partition columns of its folder added."""
+    return StructType([*schema.fields, *(StructField(name, kind) for name, kind in partitions.items())])
 
 
-def syn_alerts(spark: SparkSession, sink: str, min_syns: int = 100) -> DataFrame:
-    """(trace_id, window_start, dst, syns, sources) with at least ``min_syns`` attempts."""
-    per_src = read_batches(spark, sink, SYN_PARTIALS).groupBy("trace_id", "window_start", "dst", "src").agg(
-        F.sum("syns").alias("syns"))
-    out = per_src.groupBy("trace_id", "window_start", "dst").agg(
+def _syn_totals(partials: DataFrame) -> DataFrame:
+    per_src = partials.groupBy("trace_id", "window_start", "dst", "src").agg(F.sum("syns").alias("syns"))
+    return per_src.groupBy("trace_id", "window_start", "dst").agg(
         F.sum("syns").cast("long").alias("syns"), F.count("src").cast("long").alias("sources"))
-    return out.where(F.col("syns") >= min_syns)
+
+
+def stream_syn_alerts(spark: SparkSession, packet_source: str, sink: str, checkpoint: str,
+                      min_syns: int = 100, files_per_batch: int = 1) -> None:
+    """Write an alert when a destination's attempts within a minute reach ``min_syns``, once for each.
+
+    A micro-batch adds its counts to ``<sink>/counts`` and writes its alerts to
+    ``<sink>/alerts``. It reads earlier counts only of the capture days that it
+    brings rows of. A batch that is replayed replaces its own counts and alerts.
+    """
+    counts, alerts = join_path(sink, "counts"), join_path(sink, "alerts")
+    key = ["trace_id", "window_start", "dst"]
+    day = F.substring("trace_id", 1, 8)
+
+    def alert(packets: DataFrame, batch_id: int) -> DataFrame:
+        path = join_path(counts, f"batch={batch_id}")
+        syn_partials(packets).withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(path)
+        new = spark.read.schema(_with(SYN_PARTIALS, day=StringType())).parquet(path)
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        so_far = spark.read.schema(_with(SYN_PARTIALS, batch=LongType(), day=StringType())).parquet(counts).where(
+            F.col("day").isin(days) & (F.col("batch") <= batch_id))
+        reached = _syn_totals(so_far.join(new.select(*key).distinct(), key, "left_semi")).where(F.col("syns") >= min_syns)
+        if not store.path_exists(spark, alerts):
+            return reached
+        told = spark.read.schema(_with(SYN_ALERTS, batch=LongType())).parquet(alerts).where(F.col("batch") < batch_id)
+        return reached.join(told.select(*key), key, "left_anti")
+
+    run_batches(read_stream(spark, packet_source, PACKET_SCHEMA, files_per_batch), alerts, checkpoint, alert)
+
+
+def syn_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """(trace_id, window_start, dst, syns, sources) of every alert, with the attempts that came after it counted."""
+    told = read_batches(spark, join_path(sink, "alerts"), SYN_ALERTS).select("trace_id", "window_start", "dst")
+    counts = read_batches(spark, join_path(sink, "counts"), SYN_PARTIALS)
+    return _syn_totals(counts).join(told, ["trace_id", "window_start", "dst"])
 
 
 # ---------------------------------------------------------------- landing watch
