@@ -48,6 +48,27 @@ def flow_records(packets: DataFrame, idle_seconds: int = 60) -> DataFrame:
         F.sum("frames").alias("frames"), *totals).drop("flow")
 
 
+def beacon_pairs(packets: DataFrame, min_starts: int = 5) -> DataFrame:
+    """Host pairs and services by how regularly their flows start, as infected machines calling home do.
+
+    ``period`` is the median gap between starts, in seconds; a pair is a beacon
+    when at least 80 percent of its gaps are within a tenth of it.
+    """
+    key = ["trace_id", "proto", "src", "dst", "dst_port"]
+    starts = flow_records(packets).select(*key, F.unix_micros("start_at").alias("us")).distinct()
+    gap = F.col("us") - F.lag("us").over(Window.partitionBy(*key).orderBy("us"))
+    gaps = starts.select(*key, gap.alias("gap"))
+    # The first start of a pair has no gap and is ranked before all gaps.
+    whole = Window.partitionBy(*key)
+    ranked = gaps.select("*", F.row_number().over(whole.orderBy("gap")).alias("place"), F.count(F.lit(1)).over(whole).alias("starts"))
+    median = F.max(F.when(F.col("place") == F.ceil((F.col("starts") - 1) / 2) + 1, F.col("gap"))).over(whole)
+    known = ranked.where(F.col("starts") >= min_starts).withColumn("period", median)
+    regular = F.abs(F.col("gap") - F.col("period")) * 10 <= F.col("period")
+    share = F.avg(regular.cast("double"))
+    return known.groupBy(*key, "starts", "period").agg(share.alias("regular_share")).select(
+        *key, "starts", (F.col("period") / 1e6).alias("period"), "regular_share", (F.col("regular_share") >= 0.8).alias("beacon"))
+
+
 def service_inventory(packets: DataFrame) -> DataFrame:
     """Addresses and ports that accepted TCP connections, with their clients and first and last day."""
     accepted = packets.where((F.col("ip_proto") == "6") & is_syn_ack(hex_word("tcp_flags"))
@@ -111,6 +132,15 @@ SELECT trace_id, proto, src, src_port, dst, dst_port, {R.utc_micros('min(us)')}
 FROM f GROUP BY trace_id, proto, src, src_port, dst, dst_port, flow
 """
 
+BEACON_PAIRS_SQL = f"""
+WITH s AS (SELECT DISTINCT trace_id, proto, src, dst, dst_port, epoch_us(start_at) AS us FROM ({FLOW_RECORDS_SQL})),
+g AS (SELECT *, us - lag(us) OVER (PARTITION BY trace_id, proto, src, dst, dst_port ORDER BY us) AS gap FROM s),
+m AS (SELECT trace_id, proto, src, dst, dst_port, count(*) AS starts, quantile_disc(gap, 0.5) AS mid, list(gap) AS gaps
+  FROM g GROUP BY ALL HAVING count(*) >= 5),
+r AS (SELECT *, len(list_filter(gaps, lambda x: abs(x - mid) * 10 <= mid)) / (starts - 1) AS regular_share FROM m)
+SELECT trace_id, proto, src, dst, dst_port, starts, mid / 1e6 AS period, regular_share, regular_share >= 0.8 AS beacon FROM r
+"""
+
 SERVICE_INVENTORY_SQL = f"""
 SELECT {R.trim_ws('ip_src')} AS server, {_port('tcp_srcport')} AS port, count(*) AS accepted,
   count(DISTINCT {R.trim_ws('ip_dst')}) AS clients, count(DISTINCT trace_id) AS traces,

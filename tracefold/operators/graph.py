@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import ipv4_value
 from tracefold.session import shared_dir
 
@@ -141,3 +142,42 @@ def host_rank(packets: DataFrame) -> DataFrame:
             .select(F.col("node").alias("address"), "score",
                     F.coalesce("out_frames", F.lit(0)).cast("long").alias("out_frames"),
                     F.coalesce("in_frames", F.lit(0)).cast("long").alias("in_frames")))
+
+
+def host_triangles(packets: DataFrame) -> DataFrame:
+    """(address, peers, triangles, clustering): how many pairs of a host's peers talk to each other as well.
+
+    Each link points from the host with fewer peers to the one with more. No host
+    then has many outgoing links, however many peers it has, so pairing them up
+    stays cheap around hubs. Every triangle is found once, at its least connected host.
+    """
+    shared_dir(packets.sparkSession)
+    links = frame_edges(packets).where("src != dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    ends = links.select(F.explode(F.array("a", "b")).alias("address"))
+    peers = ends.groupBy("address").agg(F.count(F.lit(1)).alias("peers")).checkpoint()
+    ranked = (links.join(peers.select(F.col("address").alias("a"), F.struct("peers", "address").alias("x")), "a")
+              .join(peers.select(F.col("address").alias("b"), F.struct("peers", "address").alias("y")), "b")
+              .select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")).checkpoint())
+    pairs = (ranked.select("low", F.col("high").alias("x")).join(ranked.select("low", F.col("high").alias("y")), "low")
+             .where("x < y"))
+    closed = pairs.join(ranked.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    counts = (closed.select(F.explode(F.array("low.address", "x.address", "y.address")).alias("address"))
+              .groupBy("address").agg(F.count(F.lit(1)).alias("triangles")))
+    n = F.col("peers")
+    return peers.join(counts, "address", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)).cast("long")).select(
+        "address", "peers", "triangles", F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HOST_TRIANGLES_SQL = f"""
+WITH e AS (SELECT {R.ipv4('ip_src')} AS s, {R.ipv4('ip_dst')} AS d FROM packets),
+l AS (SELECT s AS a, d AS b FROM e WHERE s != d UNION SELECT d, s FROM e WHERE s != d),
+p AS (SELECT a AS address, count(*) AS peers FROM l GROUP BY a),
+t AS (SELECT x.a AS address, count(*) AS triangles FROM l x JOIN l y ON y.a = x.b JOIN l z ON z.a = y.b AND z.b = x.a
+      WHERE x.b < y.b GROUP BY x.a)
+SELECT address, peers, coalesce(triangles, 0) AS triangles,
+  CASE WHEN peers > 1 THEN coalesce(triangles, 0) / (peers * (peers - 1) / 2) END AS clustering
+FROM p LEFT JOIN t USING (address)
+"""

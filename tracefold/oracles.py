@@ -8,7 +8,19 @@ collects them by query name.
 
 from __future__ import annotations
 
-from tracefold.operators import anomalies, decoding, detection, features, flows, ledger, profile, reports
+from tracefold.operators import (
+    anomalies,
+    decoding,
+    detection,
+    features,
+    flows,
+    graph,
+    ledger,
+    networks,
+    periods,
+    profile,
+    reports,
+)
 from tracefold.sources import landing
 from tracefold.streaming import jobs as streaming
 
@@ -52,6 +64,10 @@ ORACLE_SQL: dict[str, str] = {
     "flow_records": flows.FLOW_RECORDS_SQL,
     "service_inventory": flows.SERVICE_INVENTORY_SQL,
     "host_degree_changes": flows.HOST_DEGREE_CHANGES_SQL,
+    "beacon_pairs": flows.BEACON_PAIRS_SQL,
+    "host_triangles": graph.HOST_TRIANGLES_SQL,
+    "heavy_source_networks": networks.HEAVY_SOURCE_NETWORKS_SQL,
+    "period_profiles": periods.PERIOD_PROFILES_SQL,
     "dedupe_anomaly_labels": anomalies.DEDUPE_ANOMALY_LABELS_SQL,
     "anomaly_label_summary": anomalies.ANOMALY_LABEL_SUMMARY_SQL,
     "anomaly_packet_match": anomalies.ANOMALY_PACKET_MATCH_SQL,

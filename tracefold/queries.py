@@ -19,6 +19,7 @@ from tracefold.operators import (
     graph,
     ledger,
     models,
+    networks,
     profile,
     reports,
 )
@@ -341,3 +342,19 @@ def feature_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_taxonomy_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Taxonomy of each labelled anomaly predicted from its matched frames."""
     return models.anomaly_taxonomy_classifier(_t(spark, folder, "anomaly_labels"), packets(spark, folder))
+
+
+# ---- hosts and networks
+def heavy_source_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks and hosts that send a hundredth of a day's traffic beyond what their own heavy parts send."""
+    return networks.heavy_source_networks(packets(spark, folder))
+
+
+def beacon_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Host pairs and services by how regularly their connections start."""
+    return flows.beacon_pairs(packets(spark, folder))
+
+
+def host_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, how many of its peers also talk to each other."""
+    return graph.host_triangles(packets(spark, folder))

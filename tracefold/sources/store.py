@@ -36,19 +36,20 @@ def make_dirs(spark: SparkSession, path: str) -> bool:
     return bool(fs.mkdirs(p))
 
 
-def _partitioned_overwrite(df: DataFrame, path: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    """Write ``df`` partitioned by ``keys``, replacing exactly the partitions it has rows of."""
     # Rebalance by the partition keys: adaptive execution splits a hot trace
     # over several writers and merges small traces, so files stay near the
     # advisory partition size instead of one file per task and trace.
-    (df.hint("rebalance", "trace_day", "trace_id").write.mode("overwrite")
+    (df.hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trace_day", "trace_id")
+     .partitionBy(*keys)
      .parquet(path))
 
 
 def write_packets(df: DataFrame, path: str) -> None:
     """Store packet rows, replacing the stored rows of every trace present in ``df``."""
-    _partitioned_overwrite(df.select(*PACKET_SCHEMA.fieldNames()), path)
+    overwrite_partitions(df.select(*PACKET_SCHEMA.fieldNames()), path, "trace_day", "trace_id")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -58,18 +59,24 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PACKET_SCHEMA).parquet(path).select(*PACKET_SCHEMA.fieldNames())
 
 
-def stored_traces(spark: SparkSession, path: str) -> DataFrame:
-    """(trace_id, trace_day) of every stored trace, from the names of the store's folders; no packet file is opened."""
+def stored_files(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """(keys..., modified_at) of every partition of a store, from its listing; no file is opened."""
+    partitions = ", ".join(f"{k} string" for k in keys)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "trace_id string, trace_day string")
+        return spark.createDataFrame([], f"{partitions}, modified_at timestamp")
     files = spark.read.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary, trace_day string, trace_id string")
-    return files.load(path).select("trace_id", "trace_day").distinct()
+        f"path string, modificationTime timestamp, length long, content binary, {partitions}").load(path)
+    return files.groupBy(*keys).agg(F.max("modificationTime").alias("modified_at"))
+
+
+def stored_traces(spark: SparkSession, path: str) -> DataFrame:
+    """(trace_day, trace_id, modified_at) of every trace in a packet store, from its listing."""
+    return stored_files(spark, path, "trace_day", "trace_id")
 
 
 def write_features(df: DataFrame, path: str) -> None:
     """Store feature rows, replacing any earlier row of the same trace."""
-    _partitioned_overwrite(conform_features(df), path)
+    overwrite_partitions(conform_features(df), path, "trace_day", "trace_id")
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
