@@ -9,6 +9,9 @@ tokens) become 0 plus an indicator, and counts are log-scaled.
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -24,6 +27,8 @@ from tracefold.operators.features import trace_features
 from tracefold.schema import FEATURE_FIELDS
 from tracefold.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 ATTACK_TAXONOMIES = ("syn_flood", "port_scan", "net_scan_icmp", "dns_flood")
 ATTACK_LABELS = ("anomalous", "suspicious")
 HELD_OUT_FROM = "20190415"
@@ -92,9 +97,9 @@ def trace_anomaly_classifier(packets: DataFrame, labels: DataFrame, held_out_fro
     train = data.where(~F.col("held_out"))
     lr = LogisticRegression(featuresCol="x", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=200)
     model = Pipeline(stages=[*prep.getStages(), lr]).fit(train.withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(data)
-    return scored.select("trace_id", "label", "held_out",
-                         vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(data).select("trace_id", "label", "held_out", vector_to_array("probability")[1].alias("score"))
+    log.info("trace_anomaly_classifier: held-out area under the ROC curve %s", held_out_auc(scored))
+    return scored
 
 
 def held_out_auc(scored: DataFrame) -> float | None:
@@ -160,12 +165,10 @@ def feature_outlier_model(packets: DataFrame, share: float = 0.05, cap: float =
     return every.withColumn("outlier", F.col("score") >= F.lit(threshold))
 
 
-def anomaly_profiles(labels: DataFrame, packets: DataFrame) -> DataFrame:
-    """One row per distinct labelled anomaly of a stored trace with traffic of its frames."""
-    uniq = dedupe_anomaly_labels(labels)
-    frames = matched_frames(uniq.drop("copies", "valid"), packets)
+def frame_profiles(frames: DataFrame) -> DataFrame:
+    """One row per anomaly with the volume, protocols and spread of the frames it matches."""
     syn = F.coalesce(is_syn(F.col("w")), F.lit(False))
-    per = frames.groupBy("anomaly_id").agg(
+    return frames.groupBy("anomaly_id").agg(
         F.count(F.lit(1)).alias("frames"),
         F.sum("b").alias("bytes"),
         F.avg(syn.cast("double")).alias("syn_share"),
@@ -177,6 +180,12 @@ def anomaly_profiles(labels: DataFrame, packets: DataFrame) -> DataFrame:
         F.approx_count_distinct(F.get(F.col("dports"), 0)).alias("dports"),
         F.approx_count_distinct(F.get(F.col("srcs"), 0)).alias("srcs"),
     )
+
+
+def anomaly_profiles(labels: DataFrame, packets: DataFrame) -> DataFrame:
+    """One row per distinct labelled anomaly of a stored trace with traffic of its frames."""
+    uniq = dedupe_anomaly_labels(labels)
+    per = frame_profiles(matched_frames(uniq.drop("copies", "valid"), packets))
     stored = packets.select("trace_id").distinct()
     base = uniq.join(stored, "trace_id", "left_semi").select(
         "anomaly_id", "trace_id", "taxonomy", "detectors",
@@ -219,3 +228,48 @@ def anomaly_taxonomy_classifier(labels: DataFrame, packets: DataFrame, held_out_
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
         "held_out")
+
+
+TRAFFIC_INPUTS = ("frames", "bytes", "syn_share", "icmp_share", "udp_share", "tcp_share", "dns_share", "dsts", "dports", "srcs")
+
+
+def taxonomy_scores(predicted: DataFrame) -> dict[str, float]:
+    """Accuracy and macro-F1 over the held-out rows of :func:`anomaly_taxonomy_quality`."""
+    # One row per pair of taxonomies.
+    cells = predicted.where("held_out").groupBy("taxonomy", "predicted").count().collect()
+    hits = {r["taxonomy"]: r["count"] for r in cells if r["taxonomy"] == r["predicted"]}
+    held, given = Counter(), Counter()
+    for r in cells:
+        held[r["taxonomy"]] += r["count"]
+        given[r["predicted"]] += r["count"]
+    total = sum(held.values())
+    return {"accuracy": sum(hits.values()) / total, "macro_f1": sum(2 * hits.get(t, 0) / (n + given[t]) for t, n in held.items()) / len(held)} if total else {}
+
+
+def anomaly_taxonomy_quality(labels: DataFrame, packets: DataFrame, held_out_from: str = HELD_OUT_FROM,
+                             trees: int = 60, seed: int = 11) -> DataFrame:
+    """(anomaly_id, taxonomy, held_out, predicted): how far an anomaly's own frames tell its taxonomy.
+
+    The forest sees nothing but the matched frames of each anomaly and learns only
+    from captures before ``held_out_from``. Taxonomies weigh the same, however rare.
+    """
+    shared_dir(packets.sparkSession)
+    stored = packets.select("trace_id").distinct()
+    rows = labels.join(stored, "trace_id", "left_semi")
+    data = (rows.select("anomaly_id", "taxonomy", (F.substring("trace_id", 1, 8) >= held_out_from).alias("held_out"))
+            .join(frame_profiles(matched_frames(rows, packets)), "anomaly_id", "left").fillna(0.0).fillna(0))
+    data = data.withColumns({c: F.log1p(F.col(c).cast("double")) for c in ("frames", "bytes", "dsts", "dports", "srcs")}).checkpoint()
+    train = data.where("NOT held_out")
+    shares = train.groupBy("taxonomy").agg((1 / F.count(F.lit(1))).alias("weight"))
+    kinds = [r["taxonomy"] for r in shares.orderBy("taxonomy").collect()]
+    names = F.array(*[F.lit(k) for k in kinds]).cast("array<string>")
+    result = ["anomaly_id", "taxonomy", "held_out"]
+    if len(kinds) < 2:
+        return data.select(*result, F.get(names, 0).alias("predicted"))
+    assemble = VectorAssembler(inputCols=list(TRAFFIC_INPUTS), outputCol="v")
+    forest = RandomForestClassifier(featuresCol="v", labelCol="y", weightCol="weight", numTrees=trees, seed=seed)
+    taught = train.join(shares, "taxonomy").withColumn("y", (F.array_position(names, F.col("taxonomy")) - 1).cast("double"))
+    model = Pipeline(stages=[assemble, forest]).fit(taught)
+    predicted = model.transform(data).select(*result, F.get(names, F.col("prediction").cast("int")).alias("predicted"))
+    log.info("anomaly_taxonomy_quality: held-out scores %s", taxonomy_scores(predicted))
+    return predicted

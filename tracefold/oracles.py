@@ -19,6 +19,7 @@ from tracefold.operators import (
     networks,
     periods,
     profile,
+    relevance,
     reports,
 )
 from tracefold.sources import landing
@@ -64,6 +65,7 @@ ORACLE_SQL: dict[str, str] = {
     "flow_records": flows.FLOW_RECORDS_SQL,
     "service_inventory": flows.SERVICE_INVENTORY_SQL,
     "host_degree_changes": flows.HOST_DEGREE_CHANGES_SQL,
+    "feature_relevance": relevance.FEATURE_RELEVANCE_SQL,
     "beacon_pairs": flows.BEACON_PAIRS_SQL,
     "host_triangles": graph.HOST_TRIANGLES_SQL,
     "heavy_source_networks": networks.HEAVY_SOURCE_NETWORKS_SQL,

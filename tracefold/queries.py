@@ -21,7 +21,9 @@ from tracefold.operators import (
     models,
     networks,
     profile,
+    relevance,
     reports,
+    shifts,
 )
 from tracefold.sources import landing
 from tracefold.sources.tables import packets, read_table, scan_day_range as _scan_day_range
@@ -358,3 +360,18 @@ def beacon_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def host_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Per host, how many of its peers also talk to each other."""
     return graph.host_triangles(packets(spark, folder))
+
+
+def traffic_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady traffic within each capture."""
+    return shifts.traffic_level_shifts(packets(spark, folder))
+
+
+def feature_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each traffic feature alone tells attacked traces from quiet ones, on earlier and on held-out days."""
+    return relevance.feature_relevance(packets(spark, folder), _t(spark, folder, "anomaly_labels"))
+
+
+def anomaly_taxonomy_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxonomies predicted from matched frames beside the reported ones, held-out days marked."""
+    return models.anomaly_taxonomy_quality(_t(spark, folder, "anomaly_labels"), packets(spark, folder))
