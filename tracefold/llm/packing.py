@@ -85,7 +85,8 @@ def _tokenizer(spec: str) -> WordTokenizer:
     return _tokenizers[spec]
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_spec: str, length: int, step: int, end_id: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer_spec: str, length: int, step: int, end_id: int,
+                     keep_ids: bool = True) -> DataFrame:
     """Pieces of at most ``length`` ids, numbered within their task and length step."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -102,15 +103,17 @@ def tokenised_pieces(docs: DataFrame, tokenizer_spec: str, length: int, step: in
                     for start in range(0, len(ids), 4 * length):
                         piece = ids[start:start + 4 * length]
                         size = -(-len(piece) // (4 * step))
-                        out.append((doc, start // 4, len(piece) // 4, len(ids) // 4, zlib.crc32(piece), piece,
+                        out.append((doc, start // 4, len(piece) // 4, len(ids) // 4, zlib.crc32(piece),
+                                    piece if keep_ids else None,
                                     size, task, numbers[size]))
                         numbers[size] += 1
                 yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "ids_crc32", "ids",
                                                  "size", "task", "number"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary, "
-             "size int, task int, number long")
+    # Ids travel as text: pandas would round large ones in a batch with a null id.
+    return docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        cut, "doc_id string, start long, length long, doc_tokens long, ids_crc32 long, ids binary, "
+             "size int, task int, number long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -198,14 +201,15 @@ def _places(plan: Plan) -> list[tuple[int, int, int, int, int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_spec: str, length: int = 2048, step: int = 16,
-                   end_id: int = 1) -> DataFrame:
+                   end_id: int = 1, keep_ids: bool = True) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence, with its token ids.
 
     ``tokenizer_spec`` is the text of a tokenizer file. ``length`` must be a
-    multiple of ``step``. ``ids`` holds little-endian unsigned 32-bit values.
+    multiple of ``step``. ``ids`` holds little-endian unsigned 32-bit values, or
+    NULL without ``keep_ids``, for those who only need the places.
     """
     spark = docs.sparkSession
-    pieces = stored(tokenised_pieces(docs, tokenizer_spec, length, step, end_id), "pieces")
+    pieces = stored(tokenised_pieces(docs, tokenizer_spec, length, step, end_id, keep_ids), "pieces")
     counts = stored(pieces.groupBy("task", "size").agg(F.count(F.lit(1)).alias("rows")), "piece-counts")
     histogram = {r["size"]: r["rows"] for r in counts.groupBy("size").agg(F.sum("rows").alias("rows")).collect()}
     places = spark.createDataFrame(

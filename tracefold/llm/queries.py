@@ -56,7 +56,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048."""
     spec = read_text(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pack_documents(read_table(spark, folder, "documents"), spec).drop("ids")
+    return pack_documents(read_table(spark, folder, "documents"), spec, keep_ids=False).drop("ids")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
