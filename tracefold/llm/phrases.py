@@ -13,8 +13,8 @@ bits in a table of fixed size that the next pass consults.
 
 A last pass follows the pointers and writes out the words of frequent phrases
 only. If the check sum shows that runs of other words had the same fingerprint,
-those are counted again by their text. Coinciding fingerprints, check sums of 16
-bits and table bits thus cost some work but do not change a count.
+those are counted again by their text. Coinciding fingerprints and table bits thus
+cost some work but do not change a count.
 
 Defined results: a null text is empty; rows of a null language count as
 ``und``; repeated rows count each; an empty table gives no phrases.
@@ -94,11 +94,11 @@ class Words:
                 found = _mixed(found * MIX + self.fingerprint[at + size]) & self.mask
 
     def checks(self, at: np.ndarray, size: int) -> np.ndarray:
-        """16 bits for each run of ``size`` words that do not depend on its fingerprint."""
+        """8 bits for each run of ``size`` words that do not depend on its fingerprint."""
         check = self.second[at]
         for i in range(1, size):
             check = _mixed(check + self.second[at + i])
-        return (check >> np.uint64(48)).astype(np.int64)
+        return (check >> np.uint64(56)).astype(np.int64)
 
 
 class FrequentBits:
