@@ -81,6 +81,14 @@ def _describes(a):
     return agrees
 
 
+def _possible(a):
+    """A cheap test that every frame passes which anomaly ``a`` describes: time, and addresses as text."""
+    fits = (F.col("us") >= a["us0"]) & (F.col("us") <= a["us1"])
+    for field, cell in (("src_ip", "ip_src"), ("dst_ip", "ip_dst")):
+        fits = fits & (a[field].isNull() | F.contains(F.col(cell), a[field]))
+    return fits
+
+
 def _frame_bytes():
     return F.coalesce(F.aggregate(split_cell("frame_len"), F.lit(0.0),
                                   lambda acc, t: acc + F.coalesce(decimal_value(t), F.lit(0.0))), F.lit(0.0))
@@ -94,9 +102,10 @@ def _timed(packets: DataFrame) -> DataFrame:
 def matched_frames(labels: DataFrame, packets: DataFrame) -> DataFrame:
     """(anomaly_id, trace_id, frame attributes) for every stored frame an anomaly describes.
 
-    Only frames in minutes with an anomaly are decoded.
+    Only frames that an anomaly can describe by time and address are decoded.
     """
-    near = _timed(packets).join(active_anomalies(labels, "anomaly_id"), ["trace_id", "minute"]).select(
+    timed = _timed(packets).join(active_anomalies(labels, "anomaly_id"), ["trace_id", "minute"])
+    near = timed.where(F.exists("active", _possible)).select(
         "trace_id", "us", "active", _trimmed("ip_src").alias("srcs"), _trimmed("ip_dst").alias("dsts"),
         _ports("tcp_srcport", "udp_srcport").alias("sports"), _ports("tcp_dstport", "udp_dstport").alias("dports"),
         _frame_bytes().alias("b"), decimal_value(F.get(split_cell("ip_proto"), 0)).alias("proto"),
@@ -109,10 +118,11 @@ def anomalous_traffic_share(labels: DataFrame, packets: DataFrame) -> DataFrame:
     """(trace_id, label, frames, bytes, share): each frame counted once, under the strongest label that describes it."""
     strength = F.array_position(F.array(*[F.lit(x) for x in LABEL_ORDER]), F.col("label")).cast("int")
     active = active_anomalies(labels.where(F.col("label").isin(*LABEL_ORDER)).withColumn("strength", strength), "strength")
-    frames = _timed(packets).join(active, ["trace_id", "minute"], "left").select(
-        "trace_id", "us", "active", _trimmed("ip_src").alias("srcs"), _trimmed("ip_dst").alias("dsts"),
-        _ports("tcp_srcport", "udp_srcport").alias("sports"), _ports("tcp_dstport", "udp_dstport").alias("dports"),
-        _frame_bytes().alias("b"))
+    near = _timed(packets).join(active, ["trace_id", "minute"], "left").withColumn("near", F.exists("active", _possible))
+    cells = {"srcs": _trimmed("ip_src"), "dsts": _trimmed("ip_dst"), "sports": _ports("tcp_srcport", "udp_srcport"),
+             "dports": _ports("tcp_dstport", "udp_dstport")}
+    frames = near.select("trace_id", "us", _frame_bytes().alias("b"), F.when(F.col("near"), F.col("active")).alias("active"),
+                         *[F.when(F.col("near"), values).alias(name) for name, values in cells.items()])
     strongest = F.array_min(F.transform(F.filter("active", _describes), lambda a: a["strength"]))
     per = frames.groupBy("trace_id", strongest.alias("strength")).agg(
         F.count(F.lit(1)).alias("frames"), F.sum("b").alias("bytes"))
