@@ -80,6 +80,32 @@ def test_repeats_match_all_windows(spark):
         assert got[i]["n_removed"] == len(gone)
 
 
+def test_an_id_with_two_texts_keeps_the_new_one(spark):
+    a, c = prose(120, 41), prose(120, 42)
+    rows = [(1, a), (2, a), (2, c), (2, prose(60, 43)), (3, prose(10, 44) + " " + c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r["n_removed"] for r in repeats.without_repeats(docs).collect() if r["doc_id"] == 2)
+    assert got == [0, 0, 120]
+    others = {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(docs).collect() if r["doc_id"] != 2}
+    assert others == {1: 0, 3: 120, None: 0}
+
+
+def test_a_passage_in_most_documents_is_removed_from_all_but_the_first(spark):
+    passage = prose(80, 45)
+    docs = documents(spark, [f"{prose(30, 100 + i)} a{i} {passage} z{i} {prose(30, 200 + i)}" for i in range(200)])
+    assert [r["n_removed"] for r in repeats.without_repeats(docs).orderBy("doc_id").collect()] == [0] + [80] * 199
+
+
+def test_large_ids_stay_exact_beside_null_ids(spark):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "c")], "doc_id long, text string").coalesce(1)
+    turns = spark.createDataFrame([(large, 0, "user", "a"), (None, 0, "user", "b")],
+                                  "conv_id long, turn long, role string, text string").coalesce(1)
+    results = [wordpiece.token_counts(docs, [b" a"]), repeats.without_repeats(docs),
+               chat.conversation_digests(chat.format_conversations(turns))]
+    assert [{r[0] for r in result.collect()} for result in results] == [{large, None}] * 3
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [v.tolist() for v in draw.standard_normal((300, 12))] + [[1.0] * 12] * 40

@@ -32,6 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.llm.common import map_by_id
+
 # Control characters of the default template: turn start, role end, turn end, and the escape mark.
 TURN, BODY, END, ESCAPE = "\x02", "\x1f", "\x03", "\x1b"
 DEFAULT_TEMPLATE = (
@@ -317,8 +319,7 @@ def format_conversations(turns: DataFrame, template: str = DEFAULT_TEMPLATE) ->
                 "loss_spans": [[{"start": a, "end": b} for a, b in m[1]] for m in made],
             })
 
-    return grouped.mapInPandas(
-        render, "conv_id long, formatted string, loss_spans array<struct<start: long, end: long>>")
+    return map_by_id(grouped, render, "formatted string, loss_spans array<struct<start: long, end: long>>")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -336,5 +337,5 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
                                              "formatted_chars"])
 
-    return formatted.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                         "loss_sha256 string, formatted_chars long")
+    return map_by_id(formatted, digest, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                                        "formatted_chars long")

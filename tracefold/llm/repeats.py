@@ -20,7 +20,8 @@ its anchor and a hash by another polynomial.
 
 Defined results: a null, empty or blank text has no words; a text shorter than
 a window keeps all its words; rows with a null id are never removed from and
-never count as earlier; rows that repeat an id keep their own words.
+never count as earlier; of rows that repeat an id with other texts, each is
+compared with the documents of smaller ids, never with one another.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.llm.common import stored
+from tracefold.llm.common import map_by_id, stored
 
+# Rows of a key that holds more than one in COMMON of all rows are joined without a shuffle.
+COMMON = 1000
+# A text under its id: rows that repeat an id are told apart by their texts.
+ROW = ["doc_id", "text_hash"]
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -86,17 +91,17 @@ def _segment_rows(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             parts = []
-            for doc, text in zip(rows["doc_id"], rows["text"]):
+            for doc, text_hash, text in zip(rows["doc_id"], rows["text_hash"], rows["text"]):
                 words = _words(text)
                 if len(words) < length:
                     continue
                 hashed = Hashed(words)
                 anchor, first, windows = segments(hashed, length)
                 covered = windows + length - 1
-                parts.append((np.full(len(first), doc), anchor.view(np.int64), hashed.runs(first, covered, 1).view(np.int64),
-                              first, windows))
+                parts.append((np.full(len(first), doc), np.full(len(first), text_hash), anchor.view(np.int64),
+                              hashed.runs(first, covered, 1).view(np.int64), first, windows))
             if parts:
-                yield pd.DataFrame(dict(zip(("doc_id", "anchor", "content", "first", "windows"),
+                yield pd.DataFrame(dict(zip((*ROW, "anchor", "content", "first", "windows"),
                                             map(np.concatenate, zip(*parts)))))
 
     return run
@@ -106,44 +111,62 @@ def _window_rows(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             parts = []
-            for doc, text, spans in zip(rows["doc_id"], rows["text"], rows["spans"]):
+            for doc, text_hash, text, spans in zip(rows["doc_id"], rows["text_hash"], rows["text"], rows["spans"]):
                 hashed = Hashed(_words(text))
                 at = np.concatenate([np.arange(s["first"], s["first"] + s["windows"]) for s in spans])
-                parts.append((np.full(len(at), doc), hashed.runs(at, length, 0).view(np.int64),
+                parts.append((np.full(len(at), doc), np.full(len(at), text_hash), hashed.runs(at, length, 0).view(np.int64),
                               hashed.runs(at, length, 1).view(np.int64), at))
-            yield pd.DataFrame(dict(zip(("doc_id", "h1", "h2", "first"), map(np.concatenate, zip(*parts)))))
+            if parts:
+                yield pd.DataFrame(dict(zip((*ROW, "h1", "h2", "first"), map(np.concatenate, zip(*parts)))))
 
     return run
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _with_keys(rows: DataFrame, total: int, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined with ``keys``, which tells in ``n`` how many of ``total`` rows each key has.
+
+    A passage that many documents share would send all its rows to one task.
+    At most COMMON keys are that frequent, so those are broadcast.
+    """
+    frequent = F.col("n") * COMMON > total
+    few = F.broadcast(keys.where(frequent).drop("n"))
+    return rows.join(few, on).unionByName(
+        rows.join(few, on, "left_anti").join(keys.where(~frequent).drop("n"), on))
+
+
 def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
-    """(doc_id, first, windows): runs of windows that also start in a document with a smaller id."""
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    """(doc_id, text_hash, first, windows): runs of windows that also start in a document with a smaller id."""
+    texts = _texts(docs).where("doc_id is not null")
+    rows = F.count(F.lit(1)).alias("n")
     found = stored(texts.mapInPandas(
-        _segment_rows(length), "doc_id long, anchor long, content long, first int, windows int"), "segments")
+        _segment_rows(length), "doc_id long, text_hash long, anchor long, content long, first int, windows int"), "segments")
     # Most anchors occur in one document only; nothing else has to look at those.
-    recurring = (found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                 .where("low < high").select("anchor"))
-    found = stored(found.join(recurring, "anchor", "left_semi"), "recurring-segments")
-    contents = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
-    shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"))
+    recurring = (found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), rows)
+                 .where("low < high").select("anchor", "n"))
+    found = stored(_with_keys(found, found.count(), recurring, ["anchor"]), "recurring-segments")
+    total = found.count()
+    contents = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"), rows)
+    shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.sum("n").alias("n"))
+    owned = _with_keys(found, total, contents, ["anchor", "content"])
+    copied = owned.where(F.col("owner") < F.col("doc_id")).select(*ROW, "first", "windows")
     # An anchor with a single content needs no further look.
-    owned = contents.join(shared.where("contents > 1").select("anchor"), "anchor", "left_semi")
-    copied = (found.join(contents, ["anchor", "content"]).where(F.col("owner") < F.col("doc_id"))
-              .select("doc_id", "first", "windows"))
-    edges = (found.join(owned, ["anchor", "content"]).where(F.col("owner") == F.col("doc_id"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
-    windows = stored(texts.join(edges, "doc_id").mapInPandas(
-        _window_rows(length), "doc_id long, h1 long, h2 long, first int"), "windows")
-    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    single = (windows.join(earliest.where("owner < last").drop("last"), ["h1", "h2"])
-              .where(F.col("owner") < F.col("doc_id")).select("doc_id", "first", F.lit(1).alias("windows")))
+    edges = (_with_keys(owned.where(F.col("owner") == F.col("doc_id")), total, shared.where("contents > 1"), ["anchor"])
+             .groupBy(*ROW).agg(F.collect_set(F.struct("first", "windows")).alias("spans")))
+    windows = stored(texts.join(edges, ROW).select(*ROW, "text", "spans").mapInPandas(
+        _window_rows(length), "doc_id long, text_hash long, h1 long, h2 long, first int"), "windows")
+    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), rows)
+    single = (_with_keys(windows, windows.count(), earliest.where("owner < last").drop("last"), ["h1", "h2"])
+              .where(F.col("owner") < F.col("doc_id")).select(*ROW, "first", F.lit(1).alias("windows")))
     return copied.unionAll(single)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) per document; kept words are joined by one space."""
-    spans = (repeated_windows(docs, length).groupBy("doc_id")
+    spans = (repeated_windows(docs, length).groupBy(*ROW)
              .agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,15 +178,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 if spans is not None:
                     change = np.zeros(len(words) + 1, int)
                     for s in spans:
-                        # Rows that repeat an id may be shorter than the one a span was found in.
-                        change[min(s["first"], len(words))] += 1
-                        change[min(s["first"] + s["windows"] + length - 1, len(words))] -= 1
+                        change[s["first"]] += 1
+                        change[s["first"] + s["windows"] + length - 1] -= 1
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
-            .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
+    return map_by_id(_texts(docs).join(spans, ROW, "left").select("doc_id", "text", "spans"), cut,
+                     "n_words long, n_removed long, kept_text string")
 
 
 def kept_digests(kept: DataFrame) -> DataFrame:

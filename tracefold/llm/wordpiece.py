@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tracefold.llm.common import map_by_id
 
 CACHE = 1_000_000
 
@@ -117,5 +118,4 @@ def token_counts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "n_words": [c[0] for c in counts],
                                 "n_tokens": [c[1] for c in counts]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        count, "doc_id long, n_words long, n_tokens long")
+    return map_by_id(docs.select("doc_id", "text"), count, "n_words long, n_tokens long")
