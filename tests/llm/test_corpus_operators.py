@@ -122,6 +122,16 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(found) == len(range(0, len(vectors), 20))
 
 
+def test_rows_that_repeat_an_id_count_once(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, v, i % 20 == 0) for i, v in enumerate(draw.standard_normal((60, 8)).tolist())]
+    schema = "vec_id long, vector array<double>, is_query boolean"
+    ranked = lambda rows: [tuple(r) for r in neighbours.nearest_neighbours(
+        spark.createDataFrame(rows, schema), 5).orderBy("query_id", "rank").collect()]
+    once = ranked(rows)
+    assert len(once) == 15 and ranked(rows + rows[:30] + rows[:30]) == once
+
+
 def test_clustered_vectors_have_all_neighbours(spark):
     draw = np.random.default_rng(2)
     m = np.repeat(draw.standard_normal((20, 64)), 300, axis=0) + 0.05 * draw.standard_normal((6000, 64))

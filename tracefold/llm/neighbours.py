@@ -15,7 +15,8 @@ therefore complete; clustered vectors need few blocks, evenly spread ones all.
 Defined results: vectors that are null, zero, of another length than most, or
 that hold null or non-finite components take no part; equal scores go to the
 smaller id; with fewer than k other vectors all are returned; copies of a vector
-are rows of their own.
+under other ids are neighbours like any others; rows that repeat an id are one
+query and one neighbour, at the best score any of them has.
 """
 
 from __future__ import annotations
@@ -163,7 +164,9 @@ def _pair_scores(k: int):
                     j = np.flatnonzero(above[i])
                     # Summed the same way for every pair, so that copies of a vector tie.
                     score = (v[j] * q[i]).sum(axis=1)
-                    best = np.lexsort((ids[j], -score))[:k]
+                    order = np.lexsort((ids[j], -score))
+                    # An id counts once, where it is best.
+                    best = order[np.sort(np.unique(ids[j][order], return_index=True)[1])[:k]]
                     out.append(pd.DataFrame({"query_id": asks[i], "vec_id": ids[j[best]], "score": score[best]}))
                 if out:
                     yield pd.concat(out)
@@ -219,5 +222,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20) -> DataFrame:
     found = (pairs.join(blocks.select("v_block", "v_ids", "v_vectors"), "v_block")
              .join(groups.select("q_block", "q_ids", "q_vectors", "q_floors"), "q_block")
              .mapInPandas(_pair_scores(k), scores))
+    # One shuffle by query serves both the merging of repeated ids and the ranking.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
