@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     others = (group_fingerprints(numbered.select(F.col("number").alias("doc_id"), "fingerprint"), max_distance=2)
               .where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("number"))
               .join(numbered, "number").select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("other_print")))
-    same = (docs["doc_id"] == F.col("other_id")) & (fingerprint_column(docs["text"], 3) == F.col("other_print"))
+    same = (docs["doc_id"] == others["other_id"]) & (fingerprint_column(docs["text"], 3) == others["other_print"])
     return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
