@@ -49,7 +49,8 @@ def test_an_id_with_two_texts_loses_only_the_duplicate(spark):
     a, b, c = prose(400, 31), prose(400, 32), prose(400, 33)
     # Ids 5 and 6 each hold a copy of an earlier document and a text that is new.
     rows = [(1, a), (2, b), (5, a), (5, c), (6, b), (6, prose(400, 34)), (7, c), (None, a)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = (spark.createDataFrame(rows, "doc_id long, text string")
+            .withColumn("other_id", F.lit(1)).withColumn("other_print", F.lit("x")))
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert {(r["doc_id"], r["text"]) for r in kept} == {rows[i] for i in (0, 1, 3, 5, 7)}
     assert len(kept) == 5
