@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from golden import GOLDEN_LINES, golden_rows, packets_df
 from tracefold.operators.features import trace_features
+from tracefold.plans.batches import run_batches
 from tracefold.plans.extract import ExtractPaths, extract_progress, run_extract
 from tracefold.plans.ingest import IngestPaths, ingested_rows, run_ingest, upsert_packets
 from tracefold.plans.nightly import provision_feature_days
@@ -136,3 +137,17 @@ def test_provision_leaves_existing_days(spark, scratch):
     assert days["20161231"] == (1, 1) and days["20170101"][1] == 0
     assert store.read_features(spark, feats).count() == 1
     assert store.path_exists(spark, join_path(feats, "trace_day=20170101"))
+
+
+def test_a_long_run_needs_few_batches_however_small_the_first(spark):
+    todo = spark.range(1, 101).select(F.col("id").cast("int").alias("position"))
+
+    def worked(**limits):
+        parts = []
+        run_batches(todo, lambda part: parts.append([r["position"] for r in part.orderBy("position").collect()]), None, **limits)
+        return parts
+
+    parts = worked(batch_size=1)
+    assert sum(parts, []) == list(range(1, 101))
+    assert [len(part) for part in parts] == [1, 2, 4, 8, 16, 32, 37]
+    assert worked(batch_size=3, max_batches=2) == [[1, 2, 3], [4, 5, 6]]
