@@ -151,3 +151,15 @@ def test_a_long_run_needs_few_batches_however_small_the_first(spark):
     assert sum(parts, []) == list(range(1, 101))
     assert [len(part) for part in parts] == [1, 2, 4, 8, 16, 32, 37]
     assert worked(batch_size=3, max_batches=2) == [[1, 2, 3], [4, 5, 6]]
+
+
+def test_extraction_from_single_traces_on_writes_ever_more_at_once(spark, scratch, monkeypatch):
+    store_path, ledger_path = join_path(scratch, "packets"), join_path(scratch, "ledger")
+    traces = [f"20170101140{i}" for i in range(4)]
+    store.write_packets(packets_df(spark, [row for trace in traces for row in golden_rows(trace)]), store_path)
+    written, write = [], store.write_features
+    monkeypatch.setattr(store, "write_features", lambda rows, path: (written.append(rows.count()), write(rows, path)))
+    paths = ExtractPaths(store_path, join_path(scratch, "features"), ledger_path, join_path(scratch, "state"))
+    out = run_extract(spark, paths, "x", batch_size=1)
+    assert written == [1, 2, 1]
+    assert sorted((r["trace_id"], r["status"]) for r in out.collect()) == [(trace, "ok") for trace in traces]
