@@ -163,3 +163,21 @@ def test_extraction_from_single_traces_on_writes_ever_more_at_once(spark, scratc
     out = run_extract(spark, paths, "x", batch_size=1)
     assert written == [1, 2, 1]
     assert sorted((r["trace_id"], r["status"]) for r in out.collect()) == [(trace, "ok") for trace in traces]
+
+
+def test_extraction_lists_the_store_once_however_many_batches(spark, scratch, monkeypatch):
+    store_path, ledger_path = join_path(scratch, "packets"), join_path(scratch, "ledger")
+    traces = [f"20170101140{i}" for i in range(4)]
+    store.write_packets(packets_df(spark, [row for trace in traces for row in golden_rows(trace)]), store_path)
+    listed, read = [], store.read_store
+    monkeypatch.setattr(store, "read_store", lambda session, path: (listed.append(path), read(session, path))[1])
+    paths = ExtractPaths(store_path, join_path(scratch, "features"), ledger_path, join_path(scratch, "state"))
+    assert run_extract(spark, paths, "x", batch_size=1).where("status = 'ok'").count() == 4
+    assert listed == [store_path]
+
+
+def test_feature_files_are_written_by_several_tasks(spark, scratch):
+    features = join_path(scratch, "features")
+    store.write_features(trace_features(packets_df(spark, [row for i in range(8) for row in golden_rows(f"20170101140{i}")])), features)
+    files = store.read_features(spark, features).select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1).alias("task"))
+    assert files.count() == 8 and files.distinct().count() > 1

@@ -55,12 +55,13 @@ def run_extract(spark: SparkSession, paths: ExtractPaths, run_id: str, *,
     led = store.read_ledger(spark, paths.ledger)
     done = led.where((F.col("run_id") == run_id) & (F.col("stage") == STAGE) & (F.col("status") == "ok"))
     todo = plan.join(done.select("trace_id").distinct(), "trace_id", "left_anti")
+    # Listed once for all batches: a store has a folder per trace, so listing it costs more the longer the run.
+    packets = store.read_store(spark, paths.store)
 
     def work(part: DataFrame) -> None:
         # At most one batch of ids; as literals they prune the store's partitions before it is read.
         ids = [r["trace_id"] for r in part.select("trace_id").collect()]
-        packets = store.read_store(spark, paths.store).where(F.col("trace_id").isin(ids))
-        store.write_features(trace_features(packets), paths.features)
+        store.write_features(trace_features(packets.where(F.col("trace_id").isin(ids))), paths.features)
         log(part.select("trace_id", F.lit("ok").alias("status")))
 
     def log(statuses: DataFrame) -> None:

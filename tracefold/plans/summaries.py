@@ -31,11 +31,13 @@ def update_frequencies(spark: SparkSession, packet_store: str, summaries: str, b
     """Count the values of new and replaced traces; returns the stored frequencies of all."""
     plan = new_run_dir(spark, "stale-traces")
     global_position(stale_traces(spark, packet_store, summaries), "trace_id").write.parquet(plan)
+    # Listed once for all batches, as in feature extraction.
+    packets = store.read_store(spark, packet_store)
 
     def count(part: DataFrame) -> None:
         names = [r["trace_id"] for r in part.select("trace_id").collect()]
-        packets = store.read_store(spark, packet_store).where(F.col("trace_id").isin(names))
-        store.overwrite_partitions(trace_frequencies(packets), summaries, "trace_day", "trace_id")
+        store.overwrite_partitions(trace_frequencies(packets.where(F.col("trace_id").isin(names))), summaries,
+                                   "trace_day", "trace_id", small=True)
 
     def failed(part: DataFrame, detail: str) -> None:
         raise RuntimeError(f"values of a trace were not counted: {detail}")
