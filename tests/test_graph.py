@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from golden import packets_df
-from tracefold.operators.graph import connected_components, host_components, host_rank, pagerank
+from tracefold.operators.graph import connected_components, frame_edges, host_components, host_rank, host_triangles, pagerank
 
 
 def union_find(nodes, edges):
@@ -79,3 +81,18 @@ def test_host_queries_skip_multi_and_invalid_cells(spark):
     assert comp == {base + 1: (base + 1, 3), base + 2: (base + 1, 3), base + 3: (base + 1, 3), base + 7: (base + 7, 1)}
     rank = {r["address"]: r for r in host_rank(p).collect()}
     assert rank[base + 2]["out_frames"] == 2 and rank[base + 3]["in_frames"] == 2 and rank[base + 7]["out_frames"] == 0
+
+
+def test_addresses_are_decoded_once_per_pair(spark):
+    edges = frame_edges(packets_df(spark, [row("t", "10.0.0.1", "10.0.0.2")])).where("src != dst")
+    below_first_count = edges._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[-1]
+    assert "split(" not in below_first_count and "RLIKE" not in below_first_count, below_first_count
+
+
+def test_triangles_around_a_hub(spark):
+    # Made-up links: host 0 talks to all others, some of which talk to each other.
+    links = {(0, i) for i in range(1, 12)} | {(1, 2), (2, 3), (1, 3), (4, 5), (8, 9)}
+    rows = [row("t", f"10.0.0.{a}", f"10.0.0.{b}") for a, b in links] + [row("t", "10.0.0.2", "10.0.0.1")]
+    found = {r["address"] - 167772160: (r["peers"], r["triangles"]) for r in host_triangles(packets_df(spark, rows)).collect()}
+    closed = [t for t in combinations(range(12), 3) if all(pair in links for pair in combinations(t, 2))]
+    assert found == {h: (sum(h in link for link in links), sum(h in t for t in closed)) for h in range(12)}

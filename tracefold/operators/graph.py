@@ -12,7 +12,7 @@ round so the plans stay small and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions import sql_rules as R
@@ -24,7 +24,8 @@ def frame_edges(packets: DataFrame) -> DataFrame:
     """(src, dst, frames): decoded single-address frames, counted per ordered pair."""
     single = ~F.col("ip_src").contains(",") & ~F.col("ip_dst").contains(",")
     pairs = packets.where(single).groupBy("ip_src", "ip_dst").agg(F.count(F.lit(1)).alias("frames"))
-    dec = pairs.select(ipv4_value("ip_src").alias("src"), ipv4_value("ip_dst").alias("dst"), "frames")
+    # Inlined, as filters on plain columns would move below the count and decode every frame instead of every pair.
+    dec = pairs.select("frames", F.inline(F.array(F.struct(ipv4_value("ip_src").alias("src"), ipv4_value("ip_dst").alias("dst")))))
     dec = dec.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     return dec.groupBy("src", "dst").agg(F.sum("frames").cast("long").alias("frames"))
 
@@ -148,22 +149,33 @@ def host_triangles(packets: DataFrame) -> DataFrame:
     """(address, peers, triangles, clustering): how many pairs of a host's peers talk to each other as well.
 
     Each link points from the host with fewer peers to the one with more. No host
-    then has many outgoing links, however many peers it has, so pairing them up
-    stays cheap around hubs. Every triangle is found once, at its least connected host.
+    then has many outgoing links, however many peers it has, so comparing lists of
+    them stays cheap around hubs. Every triangle is found once, at its least connected host.
     """
     shared_dir(packets.sparkSession)
     links = frame_edges(packets).where("src != dst").select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
     ends = links.select(F.explode(F.array("a", "b")).alias("address"))
     peers = ends.groupBy("address").agg(F.count(F.lit(1)).alias("peers")).checkpoint()
-    ranked = (links.join(peers.select(F.col("address").alias("a"), F.struct("peers", "address").alias("x")), "a")
-              .join(peers.select(F.col("address").alias("b"), F.struct("peers", "address").alias("y")), "b")
-              .select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")).checkpoint())
-    pairs = (ranked.select("low", F.col("high").alias("x")).join(ranked.select("low", F.col("high").alias("y")), "low")
-             .where("x < y"))
-    closed = pairs.join(ranked.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
-    counts = (closed.select(F.explode(F.array("low.address", "x.address", "y.address")).alias("address"))
-              .groupBy("address").agg(F.count(F.lit(1)).alias("triangles")))
+    # One number per host that orders by peers, then by address (below 2^32).
+    host = F.shiftleft("peers", 32) + F.col("address")
+    ranked = (links.join(peers.select(F.col("address").alias("a"), host.alias("x")), "a")
+              .join(peers.select(F.col("address").alias("b"), host.alias("y")), "b")
+              .select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")))
+    onward = ranked.groupBy("low").agg(F.array_sort(F.collect_list("high")).alias("onward")).checkpoint()
+    # Each host asks every onward peer which of its later ones that peer links to as well.
+    asked = (onward.select("low", "onward", F.posexplode("onward").alias("place", "x")).where(F.col("place") + 1 < F.size("onward"))
+             .select("low", "x", F.slice("onward", F.col("place") + 2, F.size("onward")).alias("later")))
+    closed = (asked.join(onward.select(F.col("low").alias("x"), "onward"), "x")
+              .select("low", "x", F.array_intersect("later", "onward").alias("shared")).where(F.size("shared") > 0))
+
+    def found(host: Column, triangles: Column) -> Column:
+        return F.struct(host.alias("host"), triangles.cast("long").alias("triangles"))
+
+    n = F.size("shared")
+    counts = (closed.select(F.inline(F.concat(F.array(found(F.col("low"), n), found(F.col("x"), n)),
+                                              F.transform("shared", lambda y: found(y, F.lit(1))))))
+              .groupBy((F.col("host") % 2**32).alias("address")).agg(F.sum("triangles").alias("triangles")))
     n = F.col("peers")
     return peers.join(counts, "address", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)).cast("long")).select(
         "address", "peers", "triangles", F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"))
