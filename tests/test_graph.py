@@ -96,3 +96,15 @@ def test_triangles_around_a_hub(spark):
     found = {r["address"] - 167772160: (r["peers"], r["triangles"]) for r in host_triangles(packets_df(spark, rows)).collect()}
     closed = [t for t in combinations(range(12), 3) if all(pair in links for pair in combinations(t, 2))]
     assert found == {h: (sum(h in link for link in links), sum(h in t for t in closed)) for h in range(12)}
+
+
+def test_pagerank_needs_few_rounds_on_pairs_of_hosts(spark, monkeypatch):
+    # Two hosts that answer each other swap their scores, which plain rounds damp slowly.
+    w = {(1, 2): 1, (2, 1): 1, (3, 1): 1, (4, 5): 1, (5, 4): 1}
+    df = spark.createDataFrame([(a, b, c) for (a, b), c in w.items()], "src long, dst long, frames long")
+    rounds, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a: (rounds.append(1), checkpoint(self, *a))[1])
+    got = {r["node"]: r["score"] for r in pagerank(df).collect()}
+    want = brute_pagerank({n for e in w for n in e}, w)
+    assert all(abs(got[k] - want[k]) / want[k] < 1e-3 for k in want)
+    assert len(rounds) < 25

@@ -12,6 +12,9 @@ round so the plans stay small and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from tracefold.functions import sql_rules as R
 from tracefold.functions.decode import ipv4_value
 from tracefold.session import shared_dir
 
+# Rounds of PageRank whose scores are combined into a better start for the next ones.
+COMBINED = 6
+
 
 def frame_edges(packets: DataFrame) -> DataFrame:
     """(src, dst, frames): decoded single-address frames, counted per ordered pair."""
@@ -89,6 +95,16 @@ def host_components(packets: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
 
 
+def _combination(products: Sequence[float], size: int) -> list[float]:
+    """Weights adding up to 1 that make the weighted sum of ``size`` changes smallest, given their products in pairs."""
+    gram = np.zeros((size, size))
+    gram[np.triu_indices(size)] = products
+    gram = gram + np.triu(gram, 1).T
+    # The small diagonal keeps this solvable, with a positive sum, when the changes depend on each other.
+    weights = np.linalg.solve(gram / np.trace(gram) + 1e-12 * np.eye(size), np.ones(size))
+    return [float(w) for w in weights / weights.sum()]
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> DataFrame:
     """(node, score): weighted PageRank with dangling mass spread over all nodes.
 
@@ -98,6 +114,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> Data
     that change. Each round writes its scores with ``checkpoint()``, which
     keeps the plan of the next round as small as the first, and reads them
     back with one aggregate for the convergence test and the dangling mass.
+
+    Plain rounds shrink the error by ``damping`` only, and each moves all edges.
+    So after every ``COMBINED`` rounds their scores are mixed such that the
+    changes cancel out best (reduced rank extrapolation), and rounds go on from there.
     """
     shared_dir(edges.sparkSession)
     nodes = _nodes(edges).checkpoint()
@@ -108,26 +128,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4) -> Data
              .checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = (nodes.join(has_out, "node", "left")
-             .select("node", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
+             .select("node", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                     F.array().cast("array<double>").alias("past"))
              .checkpoint())
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).collect()[0][0] or 0.0
+    masses: list[float] = []
+    # No score is smaller than this one, so changes can be compared with it while scores are still rough.
+    size = F.greatest(F.col("r"), F.lit((1.0 - damping) / n))
     while True:
         contrib = (share.join(ranks.select(F.col("node").alias("src"), "r"), "src")
                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.select("node", "has_out", F.col("r").alias("old"))
+        new = (ranks.select("node", "has_out", F.concat("past", F.array("r")).alias("past"))
                .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "has_out", "old",
+               .select("node", "has_out", "past",
                        (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")))
-        new = new.checkpoint()
-        change, dangling = new.agg(
-            F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")),
-            F.sum(F.when(~F.col("has_out"), F.col("r"))),
-        ).collect()[0]
+        ranks = new.checkpoint()
+        full = len(masses) + 1 == COMBINED
+        scores = [F.col("past")[i] for i in range(len(masses) + 1)] + [F.col("r")]
+        changes = [(later - earlier) / size for earlier, later in zip(scores, scores[1:])]
+        products = [F.sum(changes[i] * changes[j]) for i in range(COMBINED) for j in range(i, COMBINED)] if full else []
+        change, dangling, *products = ranks.agg(
+            F.max(F.abs(changes[-1])), F.sum(F.when(~F.col("has_out"), F.col("r"))), *products).collect()[0]
         dangling = dangling or 0.0
-        ranks = new.select("node", "r", "has_out")
+        masses.append(dangling)
         if change is None or change < tol:
             break
+        if full:
+            weights = _combination(products, COMBINED)
+            mixed = sum((w * s for w, s in zip(weights[1:], scores[2:])), weights[0] * scores[1])
+            ranks = ranks.select("node", "has_out", mixed.alias("r"), F.array().cast("array<double>").alias("past"))
+            dangling, masses = sum(w * m for w, m in zip(weights, masses)), []
     return ranks.select("node", F.col("r").alias("score"))
 
 
