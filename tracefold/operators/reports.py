@@ -205,9 +205,16 @@ def trace_time_quality_by_day(packets: DataFrame) -> DataFrame:
 
 
 def duplicate_frames(packets: DataFrame) -> DataFrame:
-    """Exactly repeated frames per trace (all 25 columns equal, NULLs equal)."""
-    cols = [*KEY_COLUMNS, *EXPORT_FIELDS]
-    groups = packets.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt"))
+    """Exactly repeated frames per trace (all 25 columns equal, NULLs equal).
+
+    Frames are told apart by a SHA-256 digest of their columns, which takes a
+    fraction of the memory of whole rows. Each cell goes in with its length, and
+    a NULL without one, so different frames never make the same text.
+    """
+    cells = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+             for c in [*KEY_COLUMNS, *EXPORT_FIELDS]]
+    frames = packets.select("trace_id", F.unhex(F.sha2(F.concat(*cells), 256)).alias("frame"))
+    groups = frames.groupBy("trace_id", "frame").agg(F.count(F.lit(1)).alias("cnt"))
     return groups.groupBy("trace_id").agg(
         F.sum("cnt").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
