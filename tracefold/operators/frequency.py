@@ -112,8 +112,11 @@ def decoded_counts(raw: DataFrame, fs: FieldSet, by: Sequence[str] = ("trace_id"
     dec = raw.select(*by, "fid", "cnt", F.inline(_variants(fs, F.col("token"))))
     pkey = F.when(F.col("kind") != NUMERIC, F.pmod(F.xxhash64("key", "num"), F.lit(SPREAD_BUCKETS)))
     dec = dec.withColumn("pkey", pkey)
-    # One exchange serves both the merge below and the window that follows.
-    dec = dec.repartition(*by, "fid", "pkey")
+    # One exchange serves both the merge below and the window that follows. Its
+    # partitions are as many as the session asks for: merged by their compressed
+    # size, they would take over fifty times as much memory in a task.
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dec = dec.repartition(partitions, *by, "fid", "pkey")
     return dec.groupBy(*by, "fid", "kind", "pkey", "key", "num").agg(F.sum("cnt").alias("cnt"))
 
 
