@@ -5,7 +5,7 @@ import pytest
 from tracefold.operators import profile
 
 # Reports built on the table of decoded values.
-DISTRIBUTIONS = [profile.field_entropy, profile.field_percentiles]
+DISTRIBUTIONS = [profile.field_entropy, profile.field_percentiles, profile.field_moments]
 
 
 @pytest.mark.parametrize("report", DISTRIBUTIONS)
