@@ -5,7 +5,12 @@ import pytest
 from tracefold.operators import profile
 
 # Reports built on the table of decoded values.
-DISTRIBUTIONS = [profile.field_entropy, profile.field_percentiles, profile.field_moments]
+DISTRIBUTIONS = [
+    profile.field_entropy,
+    profile.field_percentiles,
+    profile.field_moments,
+    profile.field_profile,
+]
 
 
 @pytest.mark.parametrize("report", DISTRIBUTIONS)
