@@ -10,6 +10,7 @@ DISTRIBUTIONS = [
     profile.field_percentiles,
     profile.field_moments,
     profile.field_profile,
+    profile.token_value_counts,
 ]
 
 
