@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tracefold.operators import profile
+from tracefold.operators import features, profile
 
 # Reports built on the table of decoded values.
 DISTRIBUTIONS = [
@@ -19,3 +19,10 @@ def test_decoded_values_stay_in_as_many_partitions_as_the_session_asks_for(golde
     report(golden).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_frames_with_equal_flags_are_counted_before_they_are_flattened(golden, capsys):
+    features.tcp_flag_shares(golden).explain()
+    plan = capsys.readouterr().out
+    # The lowest step of a plan is printed last.
+    assert plan.rindex("HashAggregate") > plan.rindex("Generate")

@@ -26,19 +26,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.decode import decimal_value, hex_word, ipv4_value
 from tracefold.functions.tokens import explode_fields, whole_cell
-from tracefold.schema import ADDRESS_FIELDS, ANALYZED_FIELDS, HEX_FIELDS, TEXT_FIELDS
+from tracefold.schema import ADDRESS_FIELDS, ANALYZED_FIELDS, FLAG_FIELDS, HEX_FIELDS, TEXT_FIELDS
 
 NUMERIC, TEXT, ADDRESS = 0, 1, 2
 
 # Hash buckets that spread the text and address rows of one (trace, field).
 SPREAD_BUCKETS = 4096
 
+# Fields with few values, which also depend on each other: whole frames share a
+# combination of them, so combinations are counted first and flattened after.
+COMBINED_FIELDS = ("ip_proto", "ip_version", "tcp_flags", *FLAG_FIELDS)
+
 # Pseudo-fields added by the feature plan.
 PACKET_FIELD = "__pkt"   # the unsplit frame_len cell: numeric means one packet
 DAY_FIELD = "__day"      # the stored capture day
@@ -75,14 +80,27 @@ def raw_token_counts(
     with_day: bool = False,
 ) -> tuple[DataFrame, FieldSet]:
     """Frequency of every raw token text: (by..., fid, token, cnt), and the field codes."""
-    extra = []
-    if with_packet_count:
-        extra.append((PACKET_FIELD, whole_cell("frame_len")))
-    if with_day:
-        extra.append((DAY_FIELD, whole_cell("trace_day")))
-    fs = FieldSet(tuple(fields) + tuple(name for name, _ in extra))
-    tokens = explode_fields(packets, fields, by, keep_null_cells=keep_null_cells, extra=extra, coded=True)
-    return tokens.groupBy(*by, "fid", "token").agg(F.count(F.lit(1)).alias("cnt")), fs
+    combined = [f for f in fields if f in COMBINED_FIELDS]
+    if len(combined) < 3:
+        combined = []  # not worth another pass over the table
+    single = [f for f in fields if f not in combined]
+    packet = [(PACKET_FIELD, whole_cell("frame_len"))] if with_packet_count else []
+    day = [(DAY_FIELD, whole_cell("trace_day"))] if with_day else []
+    # Codes are positions: first the fields counted frame by frame, then the combined ones.
+    plain, late = (packet, day) if combined else (packet + day, [])
+    fs = FieldSet((*single, *(name for name, _ in plain), *combined, *(name for name, _ in late)))
+    first = len(single) + len(plain)
+    counts = []
+    if first:
+        tokens = explode_fields(packets, single, by, keep_null_cells=keep_null_cells, extra=plain, coded=True)
+        counts.append(tokens.groupBy(*by, "fid", "token").agg(F.count(F.lit(1)).alias("cnt")))
+    if combined:
+        cells = dict.fromkeys([*by, *combined, *(["trace_day"] if with_day else [])])
+        frames = packets.groupBy(*cells).agg(F.count(F.lit(1)).alias("frames"))
+        tokens = explode_fields(frames, combined, (*by, "frames"), keep_null_cells=keep_null_cells, extra=late, coded=True)
+        code = (F.col("fid") + first).cast("tinyint").alias("fid")
+        counts.append(tokens.select(*by, code, "token", "frames").groupBy(*by, "fid", "token").agg(F.sum("frames").alias("cnt")))
+    return reduce(DataFrame.unionByName, counts), fs
 
 
 def _variants(fs: FieldSet, token: Column) -> Column:
