@@ -19,6 +19,16 @@ def test_a_large_trace_is_written_in_pieces(spark, scratch, monkeypatch):
     assert [r["count"] for r in sizes if r["trace_id"] == "20190301_small"] == [50]
 
 
+def test_a_trace_stored_in_pieces_is_replaced_as_a_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "PIECE_ROWS", 10)
+    cells = {"trace_day": F.lit("20190301"), "trace_id": F.lit("20190301_large"), "timestamp": F.col("id").cast("string")}
+    for rows in (40, 30):
+        packets = spark.range(rows).select(*[cells.get(c, F.lit(None).cast("string")).alias(c) for c in PACKET_SCHEMA.fieldNames()])
+        store.write_packets(packets, f"{scratch}/packets")
+    stored = store.read_store(spark, f"{scratch}/packets")
+    assert sorted(int(r["timestamp"]) for r in stored.collect()) == list(range(30))
+
+
 class Kept:
     """Takes the rows that would be written, and the column that deals them."""
 
