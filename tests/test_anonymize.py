@@ -47,6 +47,13 @@ def test_the_copy_keeps_all_rows(spark, scratch):
     assert sum(r["uses"] for r in found.values()) == len(tokens)
 
 
+def test_packets_move_only_to_their_writers(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(store, "write_packets", lambda packets, target: packets.explain())
+    anonymize_packets(packets_df(spark, golden_rows("201903040000.txt")), join_path(scratch, "shared"), join_path(scratch, "private"), "k")
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_taxonomy_scores(spark):
     rows = [("a", "a", True)] * 3 + [("b", "a", True), ("b", "b", True), ("c", "a", True), ("c", "c", False)]
     scores = taxonomy_scores(spark.createDataFrame(rows, "taxonomy string, predicted string, held_out boolean"))

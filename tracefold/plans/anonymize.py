@@ -7,52 +7,76 @@ and without the key nothing tells which bits were flipped.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.functions.decode import ipv4_value
+from tracefold.functions.decode import IPV4_PATTERN, WHITESPACE, ipv4_value
 from tracefold.functions.tokens import split_cell
 from tracefold.session import join_path
 from tracefold.sources import store
 
+# Distinct cells, and leading parts of addresses, that a worker remembers.
+REMEMBERED = 200_000
+
+_QUAD = re.compile(IPV4_PATTERN.replace(r"\z", r"\Z"))
+
+
+@lru_cache(REMEMBERED)
+def _leading(part: int, bits: int, key: str) -> int:
+    """The pseudonym of the first ``bits`` bits of an address."""
+    if not bits:
+        return 0
+    before = part >> 1
+    flip = sha256(f"{key}/{bits - 1}/{before}".encode()).digest()[0] >> 4 & 1
+    return _leading(before, bits - 1, key) << 1 | (part & 1 ^ flip)
+
+
+def _shared_token(token: str, key: str) -> str:
+    quad = _QUAD.match(token.strip(WHITESPACE))
+    octets = [int(part) for part in quad.groups()] if quad else []
+    if not quad or max(octets) > 255:
+        return ""
+    return ".".join(map(str, _leading(int.from_bytes(octets), 32, key).to_bytes(4)))
+
+
+@lru_cache(REMEMBERED)
+def _shared_cell(cell: str, key: str) -> str:
+    return ",".join(_shared_token(token, key) for token in cell.split(","))
+
 
 def pseudonym(address: str, key: str) -> Column:
     """The pseudonym of a column of 32-bit address values under a secret ``key``."""
-    value = F.lit(0).cast("long")
-    for bit in range(32):
-        before = F.shiftright(address, 32 - bit)
-        digest = F.sha2(F.concat(F.lit(f"{key}/{bit}/"), before.cast("string")), 256)
-        flip = F.conv(F.substring(digest, 1, 1), 16, 10).cast("long") % 2
-        value = value + F.shiftleft((F.shiftright(address, 31 - bit) + flip) % 2, 31 - bit)
-    return value
+    return F.pandas_udf(lambda values: values.map(lambda value: _leading(value, 32, key)), "long")(address)
 
 
-def _dotted(value: str) -> Column:
-    return F.concat_ws(".", *[(F.shiftright(value, s) % 256).cast("string") for s in (24, 16, 8, 0)])
+def shared_cell(cell: str, key: str) -> Column:
+    """An address cell with a pseudonym for each address and nothing for any other token."""
+    return F.pandas_udf(lambda cells: cells.map(lambda text: _shared_cell(text, key), na_action="ignore"), "string")(cell)
+
+
+def _cells(packets: DataFrame) -> DataFrame:
+    """(cell, uses) of the distinct address cells."""
+    return packets.select(F.explode(F.array("ip_src", "ip_dst")).alias("cell")).where("cell IS NOT NULL").groupBy("cell").agg(
+        F.count(F.lit(1)).alias("uses"))
 
 
 def anonymize_packets(packets: DataFrame, target: str, private: str, key: str) -> DataFrame:
     """Write the copy to ``target``; returns (address, pseudonym, uses) with the uses counted in the copy.
 
-    Pseudonyms are computed once per distinct address cell. The table that leads
-    back to the addresses stays in ``private``. Tokens that are no IPv4 address
-    become empty.
+    Cells are replaced where their packets are read, so packets move only once, to
+    the writers of their trace. The table that leads back to the addresses stays in
+    ``private``. Tokens that are no IPv4 address become empty.
     """
     spark = packets.sparkSession
-    cells = packets.select(F.explode(F.array("ip_src", "ip_dst")).alias("cell")).where("cell IS NOT NULL").distinct()
-    tokens = cells.select("cell", F.posexplode(split_cell("cell")).alias("place", "token")).withColumn("address", ipv4_value("token"))
-    tokens.select("cell", "place", "address", pseudonym("address", key).alias("pseudonym")).write.parquet(join_path(private, "tokens"))
-    names = spark.read.parquet(join_path(private, "tokens"))
-    text = F.struct("place", F.when(F.col("address").isNotNull(), _dotted("pseudonym")).otherwise("").alias("text"))
-    replaced = names.groupBy("cell").agg(F.array_join(
-        F.transform(F.array_sort(F.collect_list(text)), lambda t: t["text"]), ",").alias("new"))
-    copy = packets
-    for column in ("ip_src", "ip_dst"):
-        copy = copy.join(replaced.select(F.col("cell").alias(column), F.col("new").alias(f"new_{column}")), column, "left")
-    store.write_packets(copy.withColumns({c: F.col(f"new_{c}") for c in ("ip_src", "ip_dst")}), target)
-
-    shared = store.read_store(spark, target)
-    uses = (shared.select(F.explode(F.concat(*[F.coalesce(split_cell(c), F.array().cast("array<string>")) for c in ("ip_src", "ip_dst")])).alias("token"))
-            .groupBy("token").agg(F.count(F.lit(1)).alias("uses")).select(ipv4_value("token").alias("pseudonym"), "uses"))
-    return names.where("address IS NOT NULL").select("address", "pseudonym").distinct().join(uses, "pseudonym").select(
-        "address", "pseudonym", "uses")
+    addresses = (_cells(packets).select(F.explode(split_cell("cell")).alias("token")).select(ipv4_value("token").alias("address"))
+                 .where("address IS NOT NULL").distinct())
+    addresses.select("address", pseudonym("address", key).alias("pseudonym")).write.parquet(join_path(private, "addresses"))
+    store.write_packets(packets.withColumns({c: shared_cell(c, key) for c in ("ip_src", "ip_dst")}), target)
+
+    uses = (_cells(store.read_store(spark, target)).select(F.explode(split_cell("cell")).alias("token"), "uses")
+            .groupBy("token").agg(F.sum("uses").alias("uses")).select(ipv4_value("token").alias("pseudonym"), "uses"))
+    return spark.read.parquet(join_path(private, "addresses")).join(uses, "pseudonym").select("address", "pseudonym", "uses")
